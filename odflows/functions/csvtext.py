@@ -27,15 +27,20 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a CSV line as an array of strings, quotes removed."""
+    """The fields of a CSV line as an array of strings, quotes removed.
+
+    Lines without a quote, the common case, take a plain split on commas.
+    """
+    plain = F.split(line, ",", -1)
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.transform(
+    quoted = F.transform(
         raw,
         lambda f: F.when(
             f.rlike(_QUOTED),
             F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
+    return F.when(F.instr(line, '"') == 0, plain).otherwise(quoted)
 
 
 def normalize_name(name: Column) -> Column:

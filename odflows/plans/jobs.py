@@ -32,11 +32,11 @@ from odflows.sources.tables import read_table
 
 
 def _lines(spark, d):
-    return read_table(spark, d, "census_lines")
+    return read_table(spark, d, "census_lines", spread=True)
 
 
 def _pages(spark, d):
-    return read_table(spark, d, "job_pages")
+    return read_table(spark, d, "job_pages", spread=True)
 
 
 def _migration(spark, d):

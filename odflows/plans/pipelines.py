@@ -110,36 +110,36 @@ def write_published_pages(published: DataFrame, out_dir: str, input_path: str |
 # Jobs over a folder of landed tables -------------------------------------------------------------
 
 def load_work_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_migration(read_table(spark, data_dir, "census_lines"), fresh_dir(spark, "census-load"))
+    return write_migration(read_table(spark, data_dir, "census_lines", spread=True), fresh_dir(spark, "census-load"))
 
 
 def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored = write_listings(read_table(spark, data_dir, "job_pages"), fresh_dir(spark, "listings-ingest"))
+    stored = write_listings(read_table(spark, data_dir, "job_pages", spread=True), fresh_dir(spark, "listings-ingest"))
     return stored.select(*jp.LISTING_COLUMNS)
 
 
 def flow_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "flow-table")
-    migration = write_migration(read_table(spark, data_dir, "census_lines"), out)
-    listings = write_listings(read_table(spark, data_dir, "job_pages"), out, csv=False)
+    migration = write_migration(read_table(spark, data_dir, "census_lines", spread=True), out)
+    listings = write_listings(read_table(spark, data_dir, "job_pages", spread=True), out, csv=False)
     return write_flows(fl.route_totals(migration), fl.openings_by_state(listings), out)
 
 
 def flows_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    routes = fl.route_totals(cs.load_work_migration(read_table(spark, data_dir, "census_lines")))
-    openings = fl.openings_by_state(jp.ingest_listings(read_table(spark, data_dir, "job_pages")))
+    routes = fl.route_totals(cs.load_work_migration(read_table(spark, data_dir, "census_lines", spread=True)))
+    openings = fl.openings_by_state(jp.ingest_listings(read_table(spark, data_dir, "job_pages", spread=True)))
     return write_flows_csv(fl.flow_table(routes, openings), _join(fresh_dir(spark, "flows-csv"), "flows"))
 
 
 def listings_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _join(fresh_dir(spark, "listings-csv"), "listings")
-    sinks.write_csv(jp.ingest_listings(read_table(spark, data_dir, "job_pages")), path)
+    sinks.write_csv(jp.ingest_listings(read_table(spark, data_dir, "job_pages", spread=True)), path)
     return read_listings_csv(spark, path)
 
 
 def report_json_sink(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
-    listings = jp.ingest_listings(read_table(spark, data_dir, "job_pages"))
-    routes = fl.route_totals(cs.load_work_migration(read_table(spark, data_dir, "census_lines")))
+    listings = jp.ingest_listings(read_table(spark, data_dir, "job_pages", spread=True))
+    routes = fl.route_totals(cs.load_work_migration(read_table(spark, data_dir, "census_lines", spread=True)))
     flows = fl.flow_table(routes, fl.openings_by_state(listings))
     report = rp.nested_report(flows, listings, fl.openings_by_state_category(listings), as_of)
     return write_report(report, fresh_dir(spark, "report-json"))
@@ -176,8 +176,8 @@ def listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     reads it back, so the lineage stays one merge deep.
     """
     out = fresh_dir(spark, "listings-current")
-    detailed = jp.ingest_listings_detailed(read_table(spark, data_dir, "job_pages"))
-    arrivals = read_table(spark, data_dir, "job_pages").select(
+    detailed = jp.ingest_listings_detailed(read_table(spark, data_dir, "job_pages", spread=True))
+    arrivals = read_table(spark, data_dir, "job_pages", spread=True).select(
         "fetch_id", F.date_format(F.col("received_at"), "yyyy-MM").alias("batch")).dropDuplicates(["fetch_id"])
     staged = detailed.join(arrivals, "fetch_id")
     staged.write.mode("overwrite").partitionBy("batch").parquet(_join(out, "staged"))

@@ -152,7 +152,7 @@ def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_refresh_job(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
-    return live_refresh(spark, read_table(spark, data_dir, "job_pages"), read_table(spark, data_dir, "census_lines"),
+    return live_refresh(spark, read_table(spark, data_dir, "job_pages", spread=True), read_table(spark, data_dir, "census_lines", spread=True),
                         read_table(spark, data_dir, "dashboard_pages"), fresh_dir(spark, "refresh"), as_of,
                         table_path(data_dir, "dashboard_pages"))
 
@@ -165,7 +165,7 @@ def offline_refresh_job(spark: SparkSession, data_dir: str, as_of: datetime | No
 def resume_refresh_job(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """A refresh stopped after its flow table, then restarted; ends as an uninterrupted run."""
     root = fresh_dir(spark, "resume")
-    args = (spark, read_table(spark, data_dir, "job_pages"), read_table(spark, data_dir, "census_lines"),
+    args = (spark, read_table(spark, data_dir, "job_pages", spread=True), read_table(spark, data_dir, "census_lines", spread=True),
             read_table(spark, data_dir, "dashboard_pages"), root, as_of, table_path(data_dir, "dashboard_pages"))
     live_refresh(*args, until="flows")
     return live_refresh(*args)

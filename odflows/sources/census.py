@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odflows.functions.csvtext import is_decimal, missing_to_null, normalize_name, split_fields
+from odflows.functions.once import with_computed
 
 ORIGIN = "state_of_last_residence"
 DESTINATION = "state_of_enumeration"
@@ -61,33 +62,38 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     applies: 'file_rejected', 'field_count' or 'not_numeric'. Lines that are
     empty, or the header itself, are not data lines and are left out.
     """
-    headers = file_headers(lines, every_file=False).select("source_file", "header", "accepted", "has_reason")
+    names = {"origin": ORIGIN, "destination": DESTINATION, "reason": REASON, "persons": PERSONS,
+             "males": "males", "females": "females"}
+    # Column positions are looked up once per file, in the (small) header table.
+    headers = file_headers(lines, every_file=False).select(
+        "source_file", F.size("header").alias("width"), "accepted", "has_reason",
+        *[F.coalesce(F.array_position("header", n), F.lit(0)).cast("int").alias(f"at_{k}")
+          for k, n in names.items()])
     data = lines.filter((F.col("line_no") != 1) & (F.col("line") != ""))
-    fields = split_fields(F.col("line"))
+    joined = (data.join(headers, "source_file", "left")
+              .withColumn("accepted", F.coalesce("accepted", F.lit(False)))
+              .withColumn("has_reason", F.coalesce("has_reason", F.lit(False))))
+    split = with_computed(joined, fields=split_fields(F.col("line")))
 
-    def field(name: str):
-        pos = F.coalesce(F.array_position(F.col("header"), name), F.lit(0)).cast("int")
-        return F.when(pos > 0, missing_to_null(F.element_at(F.col("fields"), pos)))
+    def field(k: str):
+        pos = F.col(f"at_{k}")
+        return F.when(pos > 0, missing_to_null(F.try_element_at(F.col("fields"), pos)))
 
-    parsed = (data.join(headers, "source_file", "left")
-              .withColumn("accepted", F.coalesce("accepted", F.lit(False)))
-              .withColumn("has_reason", F.coalesce("has_reason", F.lit(False)))
-              .withColumn("fields", fields)
-              .select("line_id", "source_file", "line_no", "line", "accepted", "has_reason",
-                      (F.size("fields") == F.size("header")).alias("count_ok"),
-                      field(ORIGIN).alias("origin"), field(DESTINATION).alias("destination"),
-                      field(REASON).alias("reason"), field(PERSONS).alias("persons_text"),
-                      field("males").alias("males_text"), field("females").alias("females_text")))
+    texts = {k: field(k) for k in names}
     numeric_ok = F.lit(True)
-    for c in ("persons_text", "males_text", "females_text"):
-        numeric_ok = numeric_ok & (F.col(c).isNull() | is_decimal(F.col(c)))
+    for k in ("persons", "males", "females"):
+        numeric_ok = numeric_ok & (texts[k].isNull() | is_decimal(texts[k]))
     status = (F.when(~F.col("accepted"), "file_rejected")
-              .when(~F.coalesce(F.col("count_ok"), F.lit(False)), "field_count")
+              .when(~F.coalesce(F.size("fields") == F.col("width"), F.lit(False)), "field_count")
               .when(~numeric_ok, "not_numeric"))
-    return (parsed.withColumn("status", status)
-            .withColumn("persons", F.col("persons_text").try_cast("double"))
-            .withColumn("males", F.col("males_text").try_cast("double"))
-            .withColumn("females", F.col("females_text").try_cast("double")))
+    parsed = with_computed(
+        split.select("line_id", "source_file", "line_no", "line", "accepted", "has_reason", "fields",
+                     *[f"at_{k}" for k in names], "width"),
+        status=status, origin=texts["origin"], destination=texts["destination"], reason=texts["reason"],
+        persons=texts["persons"].try_cast("double"), males=texts["males"].try_cast("double"),
+        females=texts["females"].try_cast("double"))
+    return parsed.select("line_id", "source_file", "line_no", "line", "accepted", "has_reason", "status",
+                         "origin", "destination", "reason", "persons", "males", "females")
 
 
 def census_scan(lines: DataFrame) -> DataFrame:

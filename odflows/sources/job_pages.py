@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from odflows.functions.once import with_computed
+
 DEFAULT_MAX_PAGES = 5
 LATE_AFTER_SECONDS = 3600
 
@@ -39,9 +41,9 @@ def page_summaries(job_pages: DataFrame) -> DataFrame:
     (status outside 200-299), 'unparsable' (body not a JSON object),
     'no_results' (results absent, null or not an array), 'empty'.
     """
-    doc = job_pages.select(*PAGE_COLUMNS, _parsed(F.col("body")).alias("doc"))
-    res = doc.select(*PAGE_COLUMNS, F.col("doc").isNull().alias("unparsable"),
-                     F.size(_results()).alias("n"))
+    doc = with_computed(job_pages.select(*PAGE_COLUMNS, "body"), doc=_parsed(F.col("body")))
+    res = with_computed(doc.select(*PAGE_COLUMNS, "doc"), unparsable=F.col("doc").isNull(),
+                        n=F.size(_results())).drop("doc")
     reason = (F.when(F.col("status").isNull(), "request_error")
               .when((F.col("status") < 200) | (F.col("status") > 299), "http_error")
               .when(F.col("unparsable"), "unparsable")
@@ -117,6 +119,7 @@ def flatten_listings(job_pages: DataFrame, extra: tuple[str, ...] = ()) -> DataF
     keep = ["fetch_id", "crawl_id", "state", *extra]
     exploded = (job_pages.select(*keep, _parsed(F.col("body")).alias("doc"))
                 .select(*keep, F.posexplode(_results()).alias("pos", "e")))
+    # The member look-ups below read from the exploded element, one parse per body.
     flat = exploded.select(
         "fetch_id", F.col("pos").cast("int").alias("pos"), "crawl_id", "state",
         F.expr("try_variant_get(e, '$.id', 'string')").alias("listing_id"),

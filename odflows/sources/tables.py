@@ -13,9 +13,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed table, stored as `<data_dir>/<name>.parquet`."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One landed table, stored as `<data_dir>/<name>.parquet`.
+
+    With `spread`, a table whose scan yields fewer splits than the cluster has
+    cores (a few large row groups) is spread round-robin first, so that the
+    parsing that follows uses every core. Scans with enough splits are left as
+    they are and add no exchange.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:
