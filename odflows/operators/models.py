@@ -34,12 +34,12 @@ def gravity_model_fit(flows: DataFrame) -> DataFrame:
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
     full_rank = F.coalesce((F.col("n") >= 3) & (F.col("s11") > 0) & (F.col("s22") > 0)
                            & (det > F.lit(1e-12) * F.col("s11") * F.col("s22")), F.lit(False))
-    b1 = (F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y")) / det
-    b2 = (F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y")) / det
+    b1 = F.try_divide(F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y"), det)
+    b2 = F.try_divide(F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y"), det)
     fitted = s.select("n", "my", "m1", "m2", "syy", "s1y", "s2y", full_rank.alias("ok"),
                       b1.alias("b1"), b2.alias("b2"))
     b0 = F.col("my") - F.col("b1") * F.col("m1") - F.col("b2") * F.col("m2")
-    r2 = F.when(F.col("syy") > 0, (F.col("b1") * F.col("s1y") + F.col("b2") * F.col("s2y")) / F.col("syy"))
+    r2 = F.try_divide(F.col("b1") * F.col("s1y") + F.col("b2") * F.col("s2y"), F.col("syy"))
     return fitted.select(F.col("n").cast("bigint").alias("n"),
                          F.when(F.col("ok"), b0).alias("b0"), F.when(F.col("ok"), F.col("b1")).alias("b1"),
                          F.when(F.col("ok"), F.col("b2")).alias("b2"), F.when(F.col("ok"), r2).alias("r2"))
