@@ -1,9 +1,9 @@
 """The route graph: attraction scores by random walk, and reachability.
 
 Both are iterative: every step is a join of the current table with the edge
-table and an aggregate. Lineage is cut with reliable checkpoints in the shared
-checkpoint folder so that long iterations neither grow the plan nor depend on
-executors that may be lost.
+table and an aggregate. Each step's result is written as a table in the shared
+checkpoint folder and read back, so long iterations neither grow the plan nor
+depend on executors that may be lost.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odflows.operators.ordering import with_position
-from odflows.sources.tables import shared_dir
+from odflows.sources.tables import materialize, shared_dir
 
 DAMPING = 0.85
 
@@ -22,41 +22,79 @@ def _edges(routes: DataFrame) -> DataFrame:
         .select(F.col("origin").alias("src"), F.col("destination").alias("dst"), "migrants")
 
 
-def flow_pagerank(routes: DataFrame, damping: float = DAMPING, tol: float = 1e-9,
-                  max_iter: int = 400, check_every: int = 10) -> DataFrame:
+# Repeated squaring is used while the dense square matrix stays below this many entries.
+SQUARING_MAX_ENTRIES = 4_000_000
+
+
+def _matmul(a: DataFrame, b: DataFrame) -> DataFrame:
+    """(a b)[i, k] = sum_j a[i, j] b[j, k], for matrices stored as (i, j, w)."""
+    return (a.join(b.select(F.col("i").alias("j"), F.col("j").alias("k"), F.col("w").alias("w2")), "j")
+            .groupBy("i", "k").agg(F.sum(F.col("w") * F.col("w2")).alias("w"))
+            .select("i", F.col("k").alias("j"), "w"))
+
+
+def _matvec(a: DataFrame, y: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(a y)[i] for every node, 0.0 where row i of a is empty."""
+    prod = (a.join(y.select(F.col("state").alias("j"), "y"), "j")
+            .groupBy("i").agg(F.sum(F.col("w") * F.col("y")).alias("v")))
+    return nodes.join(prod.withColumnRenamed("i", "state"), "state", "left") \
+        .select("state", F.coalesce("v", F.lit(0.0)).alias("v"))
+
+
+def flow_pagerank(routes: DataFrame, damping: float = DAMPING, tol: float = 1e-10,
+                  max_iter: int = 400, check_every: int = 10, squarings: int = 8) -> DataFrame:
     """Stationary scores of a walk that follows flows with probability `damping`.
 
     From u the walk moves to v with probability damping * m(u, v) / out(u) and
     otherwise jumps to a uniform node; a node without outflow always jumps. The
     jump mass is the same for every node, so the scores are proportional to
-    y = 1 + S y with S = damping * P^T, which is iterated to its fixed point and
-    normalised to sum to one.
+    y = sum_k S^k 1 with S = damping * P^T, normalised to sum to one.
+
+    For a region graph of moderate size the series is summed exactly by
+    doubling: with A = S^(2^j) and c = sum_{k < 2^j} S^k 1, one step gives
+    c + A c and A A, so eight steps sum 256 terms (the tail is below 0.85^256).
+    Larger graphs iterate y <- 1 + S y until the relative change is below `tol`.
     """
     spark = routes.sparkSession
     shared_dir(spark)
     edges = _edges(routes)
     out = edges.groupBy("src").agg(F.sum("migrants").alias("out"))
-    trans = (edges.join(out, "src")
-             .select("src", "dst", (F.lit(damping) * F.col("migrants") / F.col("out")).alias("w"))
-             .checkpoint())
-    nodes = (edges.select(F.col("src").alias("state")).union(edges.select(F.col("dst").alias("state")))
-             .distinct().checkpoint())
-    y = nodes.withColumn("y", F.lit(1.0))
-    for i in range(max_iter):
-        contrib = (trans.join(y.withColumnRenamed("state", "src"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("w") * F.col("y")).alias("c")))
-        new_y = (nodes.join(contrib.withColumnRenamed("dst", "state"), "state", "left")
-                 .select("state", (F.lit(1.0) + F.coalesce("c", F.lit(0.0))).alias("y")))
-        if (i + 1) % check_every == 0:
-            new_y = new_y.checkpoint()
-            delta = (new_y.join(y.withColumnRenamed("y", "old"), "state")
-                     .agg(F.max(F.abs(F.col("y") - F.col("old")) / F.col("y")).alias("d")).first()["d"])
-            y = new_y
-            if delta is None or delta < tol:
-                break
-        else:
-            y = new_y
+    # S[v, u] = damping * m(u, v) / out(u), stored as (i = v, j = u, w).
+    s_mat = (edges.groupBy("src", "dst").agg(F.sum("migrants").alias("m")).join(out, "src")
+             .select(F.col("dst").alias("i"), F.col("src").alias("j"),
+                     (F.lit(damping) * F.col("m") / F.col("out")).alias("w"))
+             )
+    s_mat = materialize(s_mat, "rank-matrix")
+    nodes = materialize(edges.select(F.col("src").alias("state")).union(edges.select(F.col("dst").alias("state")))
+                        .distinct(), "rank-nodes")
+    n = nodes.count()
+    if n * n <= SQUARING_MAX_ENTRIES:
+        a, c = s_mat, nodes.withColumn("y", F.lit(1.0))
+        for step in range(squarings):
+            ac = _matvec(a, c, nodes)
+            c = c.join(ac, "state").select("state", (F.col("y") + F.col("v")).alias("y"))
+            a = _matmul(a, a)
+            # Each step doubles the plan, so it is cut every second step.
+            if step % 2 == 1 or step == squarings - 1:
+                c = materialize(c, "rank-sum")
+                if step < squarings - 1:
+                    a = materialize(a, "rank-power")
+        y = c
+    else:
+        y = nodes.withColumn("y", F.lit(1.0))
+        for i in range(max_iter):
+            new_y = _matvec(s_mat, y, nodes).select("state", (F.lit(1.0) + F.col("v")).alias("y"))
+            if (i + 1) % check_every == 0:
+                new_y = materialize(new_y, "rank-iterate")
+                delta = (new_y.join(y.withColumnRenamed("y", "old"), "state")
+                         .agg(F.max(F.abs(F.col("y") - F.col("old")) / F.col("y")).alias("d")).first()["d"])
+                y = new_y
+                if delta is None or delta < tol:
+                    break
+            else:
+                y = new_y
     total = y.agg(F.sum("y").alias("t"))
+    # A one-row total.
     scores = y.crossJoin(F.broadcast(total)).select("state", (F.col("y") / F.col("t")).alias("score"))
     ranked = with_position(scores, [F.col("score").desc(), F.col("state").asc()])
     return ranked.select("state", "score", F.col("rank").cast("int"))
@@ -71,10 +109,11 @@ def reachable_regions(routes: DataFrame, min_migrants: float = 100_000) -> DataF
     spark = routes.sparkSession
     shared_dir(spark)
     edges = (routes.filter((F.col("origin") != F.col("destination")) & (F.col("migrants") >= min_migrants))
-             .select(F.col("origin").alias("src"), F.col("destination").alias("dst")).distinct().checkpoint())
+             .select(F.col("origin").alias("src"), F.col("destination").alias("dst")).distinct())
+    edges = materialize(edges, "reach-edges")
     frontier = edges.select(F.col("src").alias("source"), F.col("dst").alias("target"),
                             F.lit(1).alias("hops"))
-    frontier = frontier.filter(F.col("source") != F.col("target")).checkpoint()
+    frontier = materialize(frontier.filter(F.col("source") != F.col("target")), "reach-frontier")
     reached = frontier
     hops = 1
     while frontier.limit(1).count() > 0:
@@ -83,7 +122,8 @@ def reachable_regions(routes: DataFrame, min_migrants: float = 100_000) -> DataF
                 .select(F.col("source"), F.col("dst").alias("target"))
                 .filter(F.col("source") != F.col("target")).distinct())
         new = (step.join(reached.select("source", "target"), ["source", "target"], "left_anti")
-               .withColumn("hops", F.lit(hops)).checkpoint())
-        reached = reached.unionByName(new).checkpoint()
+               .withColumn("hops", F.lit(hops)))
+        new = materialize(new, "reach-frontier")
+        reached = materialize(reached.unionByName(new), "reach-reached")
         frontier = new
     return reached.select("source", "target", F.col("hops").cast("int"))

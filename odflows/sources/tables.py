@@ -58,3 +58,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write `df` as a parquet table below the shared folder and read it back.
+
+    This cuts the lineage in one pass over the data, and the stored table
+    survives the loss of the executors that computed it.
+    """
+    spark = df.sparkSession
+    path = f"{fresh_dir(spark, label)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -137,3 +137,10 @@ def test_upsert_is_order_free_and_idempotent(spark):
     vb = sorted(map(tuple, ls.current_listings_view(b).collect()))
     assert va == vb and len(va) == 2
     assert {r["listing_id"]: r["title"] for r in ls.current_listings_view(a).collect()} == {"L1": "new", "L2": "only"}
+
+
+def test_pagerank_iteration_path_agrees(spark, monkeypatch):
+    squared = {r["state"]: r["score"] for r in graph.flow_pagerank(routes_df(spark)).collect()}
+    monkeypatch.setattr(graph, "SQUARING_MAX_ENTRIES", 0)
+    iterated = {r["state"]: r["score"] for r in graph.flow_pagerank(routes_df(spark)).collect()}
+    assert squared == pytest.approx(iterated, rel=1e-8)
