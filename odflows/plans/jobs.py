@@ -269,13 +269,20 @@ def gravity_model_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return gravity_model_fit(_flows(spark, data_dir))
 
 
+def _flows_and_listings(spark, d):
+    """Listings built once and shared, so every consumer reuses the same exchanges."""
+    listings = _listings(spark, d)
+    return fl.flow_table(_routes(spark, d), fl.openings_by_state(listings)), listings
+
+
 def summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.summary_kpis(_flows(spark, data_dir), _listings(spark, data_dir))
+    flows, listings = _flows_and_listings(spark, data_dir)
+    return rp.summary_kpis(flows, listings)
 
 
 def nested_report(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
-    return rp.nested_report(_flows(spark, data_dir), _listings(spark, data_dir),
-                            _categories(spark, data_dir), as_of)
+    flows, listings = _flows_and_listings(spark, data_dir)
+    return rp.nested_report(flows, listings, fl.openings_by_state_category(listings), as_of)
 
 
 # Stored reports and publishing ----------------------------------------------------------------

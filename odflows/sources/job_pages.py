@@ -67,16 +67,7 @@ def with_crawl_stop(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> Dat
     page < stop. One window per crawl: crawls hold a handful of pages, so no
     crawl is a hot partition even when one region is.
     """
-    w = Window.partitionBy("crawl_id")
-    bad_min = F.min(F.when(F.col("reason").isNotNull(), F.col("page"))).over(w)
-    if max_pages >= 1:
-        present = F.collect_set(F.when(F.col("page").between(1, max_pages), F.col("page"))).over(w)
-        missing_min = F.array_min(F.filter(F.sequence(F.lit(1), F.lit(max_pages)),
-                                           lambda p: ~F.array_contains(present, p)))
-        stop = F.least(bad_min, missing_min)
-    else:
-        stop = bad_min
-    out = pages.withColumn("stop", stop)
+    out = pages.withColumn("stop", _stop(pages, max_pages, F.col("reason").isNotNull()))
     kept = (F.col("page") <= max_pages) & (F.col("stop").isNull() | (F.col("page") < F.col("stop")))
     return out.withColumn("kept", F.coalesce(kept, F.lit(False)))
 
@@ -135,10 +126,50 @@ def flatten_listings(job_pages: DataFrame, extra: tuple[str, ...] = ()) -> DataF
     return flat.dropDuplicates(["fetch_id", "pos"])
 
 
+def _stop(rows: DataFrame, max_pages: int, bad: F.Column) -> F.Column:
+    """The crawl's stop page over `rows` (all rows of each crawl in one window)."""
+    w = Window.partitionBy("crawl_id")
+    bad_min = F.min(F.when(bad, F.col("page"))).over(w)
+    if max_pages < 1:
+        return bad_min
+    present = F.collect_set(F.when(F.col("page").between(1, max_pages), F.col("page"))).over(w)
+    missing_min = F.array_min(F.filter(F.sequence(F.lit(1), F.lit(max_pages)),
+                                       lambda p: ~F.array_contains(present, p)))
+    return F.least(bad_min, missing_min)
+
+
 def ingest_listings_detailed(job_pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
-    """Listings of the kept pages, with the page's number and request time."""
-    kept = page_cutoff(job_pages, max_pages).select("fetch_id", "page", "requested_at")
-    return flatten_listings(job_pages).join(kept, "fetch_id", "inner")
+    """Listings of the kept pages, with the page's number and request time.
+
+    Each body is parsed once, map-side: every page becomes its listing rows
+    (or one marker row when it has none), already flattened. The rows are then
+    hash-partitioned by crawl, once; de-duplication of redelivered copies and
+    the paging rule's window both run inside that partitioning, so no other
+    exchange and no join back to a page table is needed.
+    """
+    meta = ["fetch_id", "crawl_id", "state", "page", "status", "requested_at"]
+    doc = with_computed(job_pages.select(*meta, "body"), doc=_parsed(F.col("body")))
+    res = with_computed(doc.select(*meta, "doc"), results=_results(), unparsable=F.col("doc").isNull())
+    n = F.size("results")
+    bad = (F.col("status").isNull() | (F.col("status") < 200) | (F.col("status") > 299) | F.col("unparsable")
+           | F.col("results").isNull() | (n <= 0))
+    rows = (res.select(*meta, bad.alias("bad"), F.posexplode_outer("results").alias("pos", "e"))
+            .select(*[c for c in meta if c != "status"], "bad", F.col("pos").cast("int").alias("pos"),
+                    F.expr("try_variant_get(e, '$.id', 'string')").alias("listing_id"),
+                    _text("$.title", "").alias("title"),
+                    _text("$.company.display_name", "").alias("company"),
+                    _text("$.location.display_name", "").alias("location"),
+                    _text("$.category.label", "Other").alias("category"),
+                    _number("$.salary_min").alias("salary_min"),
+                    _number("$.salary_max").alias("salary_max"),
+                    _text("$.created", "").alias("created"),
+                    _text("$.redirect_url", "").alias("url")))
+    # Identical copies share their crawl, so (crawl_id, fetch_id, pos) de-duplicates within a crawl partition.
+    unique = rows.repartition("crawl_id").dropDuplicates(["crawl_id", "fetch_id", "pos"])
+    judged = unique.withColumn("stop", _stop(unique, max_pages, F.col("bad")))
+    kept = ((F.col("page") <= max_pages) & (F.col("stop").isNull() | (F.col("page") < F.col("stop")))
+            & ~F.col("bad") & F.col("pos").isNotNull())
+    return judged.filter(kept).select(*LISTING_COLUMNS, "page", "requested_at")
 
 
 def ingest_listings(job_pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
