@@ -142,10 +142,10 @@ def ingest_listings_detailed(job_pages: DataFrame, max_pages: int = DEFAULT_MAX_
     """Listings of the kept pages, with the page's number and request time.
 
     Each body is parsed once, map-side: every page becomes its listing rows
-    (or one marker row when it has none), already flattened. The rows are then
-    hash-partitioned by crawl, once; de-duplication of redelivered copies and
-    the paging rule's window both run inside that partitioning, so no other
-    exchange and no join back to a page table is needed.
+    (or one marker row when it has none), already flattened. Redelivered copies
+    are dropped with partial aggregation before the first exchange; the unique
+    rows are then partitioned by crawl for the paging rule's window, with no
+    join back to a page table.
     """
     meta = ["fetch_id", "crawl_id", "state", "page", "status", "requested_at"]
     doc = with_computed(job_pages.select(*meta, "body"), doc=_parsed(F.col("body")))
@@ -164,8 +164,9 @@ def ingest_listings_detailed(job_pages: DataFrame, max_pages: int = DEFAULT_MAX_
                     _number("$.salary_max").alias("salary_max"),
                     _text("$.created", "").alias("created"),
                     _text("$.redirect_url", "").alias("url")))
-    # Identical copies share their crawl, so (crawl_id, fetch_id, pos) de-duplicates within a crawl partition.
-    unique = rows.repartition("crawl_id").dropDuplicates(["crawl_id", "fetch_id", "pos"])
+    # Redelivered copies collapse map-side (partial aggregation) before any exchange, so even a page
+    # landed millions of times sends few rows to one task; the window then shuffles unique rows by crawl.
+    unique = rows.dropDuplicates(["crawl_id", "fetch_id", "pos"])
     judged = unique.withColumn("stop", _stop(unique, max_pages, F.col("bad")))
     kept = ((F.col("page") <= max_pages) & (F.col("stop").isNull() | (F.col("page") < F.col("stop")))
             & ~F.col("bad") & F.col("pos").isNotNull())

@@ -87,3 +87,16 @@ def test_late_pages(spark):
     assert len(r) == 1 and (r[0]["pages"], r[0]["late_pages"], r[0]["max_delay_s"]) == (2, 1, 7202)
     assert str(r[0]["day"]) == "2026-01-02"  # 20:00 UTC is already the next day at +05:30
     assert F is not None
+
+
+def test_hot_redelivered_page_counts_once(spark):
+    # One page landed 600 times across many input partitions, beside ordinary crawls.
+    hot = [page(1, 1, "A", 1, text=body(5))] * 600
+    other = [page(2, 1, "A", 2, text=body(3)), page(3, 2, "B", 1, text=body(2)),
+             page(4, 2, "B", 2, status=404, text=None), page(4, 2, "B", 2, status=404, text=None)]
+    df = pages_df(spark, hot + other).repartition(12)
+    listings = jp.ingest_listings(df)
+    assert listings.count() == 10
+    assert listings.select("fetch_id", "pos").distinct().count() == 10
+    assert rows(jp.bad_page_quarantine(df), "fetch_id", "reason") == [(4, "http_error")]
+    assert rows(jp.page_cutoff(df), "fetch_id") == srt([(1,), (2,), (3,)])
