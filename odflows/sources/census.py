@@ -64,7 +64,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     names = {"origin": ORIGIN, "destination": DESTINATION, "reason": REASON, "persons": PERSONS,
              "males": "males", "females": "females"}
-    # Column positions are looked up once per file, in the (small) header table.
+    # Column positions are looked up once per file, in the header table (one row per file). The join
+    # is left to adaptive execution: the header table's size is known once it is built, so it is
+    # broadcast when small, and otherwise joined with skew splitting, so a file holding most lines
+    # never lands in one task.
     headers = file_headers(lines, every_file=False).select(
         "source_file", F.size("header").alias("width"), "accepted", "has_reason",
         *[F.coalesce(F.array_position("header", n), F.lit(0)).cast("int").alias(f"at_{k}")
