@@ -95,9 +95,15 @@ def test_sketches_within_bounds(spark):
         assert abs(vals.index(q[key]) + 1 - exact_rank) <= 0.01 * len(vals)
 
 
-def test_position_is_dense_and_ordered(spark):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_position_is_dense_and_ordered(spark, reuse):
     df = spark.range(0, 5000).select((F.col("id") % 97).alias("a"), F.col("id").alias("b")).repartition(13)
-    ranked = with_position(df, [F.col("a").desc(), F.col("b").asc()]).collect()
+    before = spark.conf.get("spark.sql.exchange.reuse", "true")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        ranked = with_position(df, [F.col("a").desc(), F.col("b").asc()]).collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
     order = sorted(ranked, key=lambda r: r["rank"])
     assert [r["rank"] for r in order] == list(range(1, 5001))
     assert [(r["a"], r["b"]) for r in order] == sorted([(r["a"], r["b"]) for r in ranked], key=lambda t: (-t[0], t[1]))
