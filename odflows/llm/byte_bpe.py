@@ -30,7 +30,7 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 #: Contractions, letters, numbers and other signs, each with at most one space before them; then white space.
 WORD = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p{N}]+|["
         + SPACE + r"]+(?![^" + SPACE + r"])|[" + SPACE + r"]+")
-BLOCK = 16_000_000  # characters of text whose distinct words are encoded together
+BLOCK = 8_000_000  # characters of text whose distinct words are encoded together
 LONG = 48           # longer words (in bytes) are merged with a heap, as folding takes time with the square of the length
 SLOTS = 8_192       # the literal map is dealt into so many small ones, because looking up a key scans its map
 
