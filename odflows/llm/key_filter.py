@@ -18,9 +18,9 @@ def key_filter(keys: DataFrame, column: str) -> np.ndarray:
                                F.shiftrightunsigned(_mixed(F.col(column)), shift).bitwiseAND(F.lit(63)).cast("int"))
     rows = (keys.select(_mixed(F.col(column)).bitwiseAND(F.lit(words - 1)).alias("word"),
                         bit(40).bitwiseOR(bit(50)).alias("bits"))
-            .groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas())
+            .groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow())
     table = np.zeros(words, dtype=np.int64)
-    table[rows.word.to_numpy(dtype=np.int64)] = rows.bits.to_numpy(dtype=np.int64)
+    table[rows["word"].to_numpy()] = rows["bits"].to_numpy()
     return table
 
 

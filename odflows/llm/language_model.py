@@ -60,9 +60,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
-    slots = texts.select(F.explode(_slots("text")).alias("slot")).groupBy("slot").count().toPandas()
+    slots = texts.select(F.explode(_slots("text")).alias("slot")).groupBy("slot").count().toArrow()
     counts = np.zeros(SLOTS)
-    counts[slots["slot"].to_numpy(dtype=np.int64)] = slots["count"]
+    counts[slots["slot"].to_numpy()] = slots["count"].to_numpy()
     total = float(np.log(max(1, counts.sum())))
     logs = spark.sparkContext.broadcast(np.log(np.maximum(counts, 1)).astype(np.float32))
 
