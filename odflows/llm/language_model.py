@@ -21,6 +21,7 @@ from odflows.sources.tables import materialize, read_table
 
 WORD = re.compile(r"[^\W_]+")
 SLOTS = 1 << 22  # word counts are kept by hash in a table of this many slots, small enough to broadcast
+COMMON = 1 << 19  # the commonest pairs are looked up in the tasks that read the texts, which spares the join most rows
 BACKOFF = float(np.log(0.4))
 
 
@@ -75,7 +76,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
         first, second = (logs.value[x % SLOTS] for x in ((pair >> 32) & 0xFFFFFFFF, pair & 0xFFFFFFFF))
         return pd.Series(np.log(count.to_numpy(dtype=np.float64)) - first - (BACKOFF + second - total))
 
-    table = materialize(seen.select("pair", gain("pair", "count").alias("gain")), "pairs")
+    table = materialize(seen.select("pair", "count", gain("pair", "count").alias("gain")), "pairs")
+    common = table.orderBy(F.desc("count"), "pair").limit(COMMON).select("pair", "gain").toArrow().sort_by("pair")
+    frequent = spark.sparkContext.broadcast((np.append(common["pair"].to_numpy(), np.iinfo(np.int64).max),
+                                             np.append(common["gain"].to_numpy(), 0.0)))
     known = spark.sparkContext.broadcast(key_filter(table, "pair"))
 
     @F.pandas_udf(T.StructType([T.StructField("n_words", T.LongType()), T.StructField("base", T.DoubleType()),
@@ -84,8 +88,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
         rows = []
         for words in word_hashes(texts):
             pairs = _pairs(words)
-            score = (logs.value[words % SLOTS] - total).sum() + BACKOFF * len(pairs)
-            rows.append((len(words), float(score), pairs[may_hold(known.value, pairs)]))
+            at = np.searchsorted(frequent.value[0], pairs)
+            found = frequent.value[0][at] == pairs
+            score = ((logs.value[words % SLOTS] - total).sum(dtype=np.float64) + BACKOFF * len(pairs)
+                     + frequent.value[1][at[found]].sum())
+            rest = pairs[~found]
+            rows.append((len(words), float(score), rest[may_hold(known.value, rest)]))
         return pd.DataFrame(rows, columns=["n_words", "base", "pairs"])
 
     # Each text's own row comes first, under a key of its own; the rows of its pairs follow.
