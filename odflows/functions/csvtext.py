@@ -18,9 +18,10 @@ MISSING_TOKENS = [
 
 # One field, preceded by its comma. A quoted field must end at a comma or at the
 # end of the line; anything else is read as a plain field. Every match starts at
-# a comma, so no character of the line is skipped.
-_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+# a comma, so no character of the line is skipped. The repetitions never give back
+# what they matched, so that long fields need no stack.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
+_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"$'
 
 # An optional sign, digits and an optional fraction.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"

@@ -8,6 +8,8 @@ depend on executors that may be lost.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def _matvec(a: DataFrame, y: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def flow_pagerank(routes: DataFrame, damping: float = DAMPING, tol: float = 1e-10,
-                  max_iter: int = 400, check_every: int = 10, squarings: int = 8) -> DataFrame:
+                  max_iter: int = 5_000, check_every: int = 10) -> DataFrame:
     """Stationary scores of a walk that follows flows with probability `damping`.
 
     From u the walk moves to v with probability damping * m(u, v) / out(u) and
@@ -52,8 +54,9 @@ def flow_pagerank(routes: DataFrame, damping: float = DAMPING, tol: float = 1e-1
 
     For a region graph of moderate size the series is summed exactly by
     doubling: with A = S^(2^j) and c = sum_{k < 2^j} S^k 1, one step gives
-    c + A c and A A, so eight steps sum 256 terms (the tail is below 0.85^256).
-    Larger graphs iterate y <- 1 + S y until the relative change is below `tol`.
+    c + A c and A A, until the terms left out are below `tol` (eight steps at the usual damping).
+    Larger graphs iterate y <- 1 + S y until the relative change is below `tol`; if `max_iter`
+    steps don't reach it, an error is raised.
     """
     spark = routes.sparkSession
     shared_dir(spark)
@@ -69,6 +72,7 @@ def flow_pagerank(routes: DataFrame, damping: float = DAMPING, tol: float = 1e-1
                         .distinct(), "rank-nodes")
     n = nodes.count()
     if n * n <= SQUARING_MAX_ENTRIES:
+        squarings = max(1, math.ceil(math.log2(math.log(tol * (1 - damping)) / math.log(damping))))
         a, c = s_mat, nodes.withColumn("y", F.lit(1.0))
         for step in range(squarings):
             ac = _matvec(a, c, nodes)
@@ -93,6 +97,8 @@ def flow_pagerank(routes: DataFrame, damping: float = DAMPING, tol: float = 1e-1
                     break
             else:
                 y = new_y
+        else:
+            raise RuntimeError(f"the scores did not settle within {max_iter} steps")
     total = y.agg(F.sum("y").alias("t"))
     # A one-row total.
     scores = y.crossJoin(F.broadcast(total)).select("state", (F.col("y") / F.col("t")).alias("score"))

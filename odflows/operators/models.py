@@ -78,37 +78,30 @@ def train_category_model(labelled: DataFrame, alpha: float = 1.0) -> tuple[DataF
 
 def predict_category(model: tuple[DataFrame, DataFrame], rows: DataFrame,
                      key: list[str]) -> DataFrame:
-    """The most probable category for each row among its candidates, and its posterior.
+    """The most probable category for each row, and its posterior over all categories.
 
-    Candidates are the categories that share a token with the row, plus the
-    category with the highest prior; a row's score for a category is its
-    log-prior, plus the smoothed log-likelihood of each of its tokens. Rows
-    never meet the full category list, so no row-by-category product is built.
+    A row's score for a category is its log-prior plus the smoothed log-likelihood of
+    each of the row's tokens. Only the categories that share a token with the row are
+    joined to it; the others differ by the number of tokens alone and are scored from the
+    list of categories. Equal scores go to the first category in code-point order.
     """
     priors, likelihood = model
     toks = _tokens(rows.select(*key, "title", "company")).select(*key, "token")
     n_tok = toks.groupBy(*key).agg(F.count(F.lit(1)).alias("n_tok"))
-    matched = (toks.join(likelihood, "token")
-               .groupBy(*key, "category").agg(F.sum("ll").alias("ll_seen"), F.count(F.lit(1)).alias("n_seen")))
-    top_prior = priors.orderBy(F.col("log_prior").desc(), F.col("category").asc()).limit(1) \
-        .select(F.col("category").alias("top_category"))
-    fallback = (rows.select(*key).distinct().crossJoin(F.broadcast(top_prior))
-                .select(*key, F.col("top_category").alias("category")))
-    candidates = matched.select(*key, "category").unionByName(fallback).distinct()
-    # The category table is one row per label, a small fixed-size dimension.
-    scored = (candidates.join(F.broadcast(priors), "category")
-              .join(n_tok, key, "left").join(matched, [*key, "category"], "left")
-              .fillna(0, ["n_tok", "n_seen"]).fillna(0.0, ["ll_seen"])
-              .select(*key, "category",
-                      (F.col("log_prior") + F.col("ll_seen")
-                       + (F.col("n_tok") - F.col("n_seen")) * F.col("ll_unseen")).alias("score")))
-    w = Window.partitionBy(*key)
-    best = F.row_number().over(w.orderBy(F.col("score").desc(), F.col("category").asc()))
-    top = F.max("score").over(w)
-    norm = F.log(F.sum(F.exp(F.col("score") - top)).over(w)) + top
-    return (scored.withColumn("r", best).withColumn("posterior", F.exp(F.col("score") - norm))
-            .filter(F.col("r") == 1)
-            .select(*key, F.col("category").alias("predicted_category"), "posterior"))
+    gains = likelihood.join(priors.select("category", "ll_unseen"), "category") \
+        .select("token", "category", (F.col("ll") - F.col("ll_unseen")).alias("gain"))
+    seen = (toks.join(gains, "token").groupBy(*key, "category").agg(F.sum("gain").alias("gain"))
+            .groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("category", "gain"))).alias("gains")))
+    # One row that lists the categories; it is joined to each row, not multiplied with it.
+    every = priors.agg(F.sort_array(F.collect_list(F.struct("category", "log_prior", "ll_unseen"))).alias("every"))
+    scores = F.transform("every", lambda c: c["log_prior"] + F.col("n_tok") * c["ll_unseen"]
+                         + F.coalesce(F.try_element_at("gains", c["category"]), F.lit(0.0)))
+    top = F.array_max("scores")
+    return (rows.select(*key).distinct().join(n_tok, key, "left").join(seen, key, "left").fillna(0, ["n_tok"])
+            .crossJoin(every).where(F.size("every") > 0).withColumn("scores", scores)
+            .select(*key, F.get("every", F.array_position("scores", top).cast("int") - 1)["category"]
+                    .alias("predicted_category"),
+                    (1 / F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp(s - top))).alias("posterior")))
 
 
 def category_from_title(listings: DataFrame, alpha: float = 1.0) -> DataFrame:

@@ -3,10 +3,9 @@
 `row_number()` over an unpartitioned window moves every row into one task.
 Here the rows are range-partitioned by the sort, each partition is numbered
 locally, and the per-partition row counts (one small row per partition) give
-the offsets, so the work stays spread over the cluster. The counts and the
-numbering read the sort's exchange twice; Spark reuses it by default, so both
-see the same range bounds. With exchange reuse switched off, the sorted rows
-are checkpointed to the shared folder first, which gives the same guarantee.
+the offsets, so the work stays spread over the cluster. The sorted rows are
+stored once with their partition and row ids, and both the counts and the
+numbering read that copy: computing the sort twice could cut it differently.
 """
 
 from __future__ import annotations
@@ -14,19 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflows.sources.tables import shared_dir
+from odflows.sources.tables import materialize
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add `name`, the 1-based position of each row in `order` (ties must be broken by it)."""
-    spark = df.sparkSession
-    sorted_df = df.orderBy(*order)
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        shared_dir(spark)
-        sorted_df = sorted_df.checkpoint()
-    sorted_df = (sorted_df
-                 .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_mid", F.monotonically_increasing_id()))
+    sorted_df = materialize(df.orderBy(*order)
+                            .withColumn("_pid", F.spark_partition_id())
+                            .withColumn("_mid", F.monotonically_increasing_id()), "sorted")
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),

@@ -51,7 +51,8 @@ def render_data_block(reports: DataFrame, as_of: datetime | None = None,
                       start_marker: str = START_MARKER, end_marker: str = END_MARKER) -> DataFrame:
     """One script data block per report: markers, stamp comment and four constants."""
     stamp = stamp_text(as_of_literal(as_of))
-    hot = (state_hotspots(reports)
+    # An object has no null key, so openings without a region are left out of it.
+    hot = (state_hotspots(reports).where("state is not null")
            .groupBy("report_id")
            .agg(F.array_sort(F.collect_list(F.struct("first_pos", "state", "total_openings"))).alias("h"))
            .select("report_id", F.map_from_arrays(F.transform("h", lambda x: x["state"]),
@@ -63,7 +64,7 @@ def render_data_block(reports: DataFrame, as_of: datetime | None = None,
     lines = [
         F.lit(start_marker),
         F.concat(F.lit("// Last refreshed: "), stamp),
-        F.concat(F.lit("const LIVE_SUMMARY = "), _json_text(F.to_json(summary)), F.lit(";")),
+        F.concat(F.lit("const LIVE_SUMMARY = "), _json_text(F.to_json(summary, {"ignoreNullFields": "false"})), F.lit(";")),
         F.concat(F.lit("const LIVE_MIGRATION_FLOWS = "),
                  _json_text(F.to_json(F.col("flows"), {"ignoreNullFields": "false"})), F.lit(";")),
         F.concat(F.lit("const LIVE_JOB_HOTSPOTS = "), _json_text(F.to_json("hotspots")), F.lit(";")),

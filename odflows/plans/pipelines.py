@@ -165,6 +165,8 @@ def publish_dashboard(spark: SparkSession, data_dir: str, as_of: datetime | None
 
 def pages_sink(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     reports = report_scan(read_table(spark, data_dir, "report_docs"))
+    if reports.isEmpty():
+        raise ValueError("no parsable report to publish")
     published = publish_pages(read_table(spark, data_dir, "dashboard_pages"), reports, as_of)
     return write_published_pages(published, fresh_dir(spark, "pages"), table_path(data_dir, "dashboard_pages"))
 

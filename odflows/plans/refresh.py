@@ -2,7 +2,7 @@
 
 A run writes each step's output below `<root>/runs/<run_id>/` and records the
 step as done only after its write has committed. A restarted run with the same
-`as_of` skips finished steps and reuses the landed pages, so it never asks the
+`as_of` and the same inputs skips finished steps and reuses the landed pages, so it never asks the
 job service again. The run becomes the current snapshot only when its last
 step is recorded, by a marker under `<root>/snapshots/`; readers look there,
 so nobody ever sees a partial, mixed or doubled result. Earlier snapshots
@@ -12,6 +12,7 @@ stay readable.
 from __future__ import annotations
 
 import logging
+import zlib
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -38,6 +39,15 @@ def run_id(as_of: datetime | None) -> str:
     return value.strftime("%Y%m%dT%H%M%S%fZ")
 
 
+def inputs_id(*inputs: DataFrame) -> str:
+    """A short digest of the inputs' rows in any order, so that a run over changed inputs is another run."""
+    parts = []
+    for df in inputs:
+        row = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+        parts.append(f"{row[0]}:{row[1]}")
+    return f"{zlib.crc32('|'.join(parts).encode()):08x}"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -61,9 +71,10 @@ def as_scanned_report(report: DataFrame, report_id: int = 0) -> DataFrame:
 
 class _Run:
     def __init__(self, spark: SparkSession, root: str, as_of: datetime | None, steps: list[str],
-                 until: str | None):
+                 until: str | None, inputs: tuple[DataFrame, ...]):
         self.spark, self.root, self.as_of, self.steps, self.until = spark, root.rstrip("/"), as_of, steps, until
-        self.dir = f"{self.root}/runs/{run_id(as_of)}"
+        self.id = f"{run_id(as_of)}-{inputs_id(*inputs)}"
+        self.dir = f"{self.root}/runs/{self.id}"
 
     def path(self, name: str) -> str:
         return f"{self.dir}/{name}"
@@ -83,7 +94,8 @@ class _Run:
         return True
 
     def finish(self, **fields) -> None:
-        _mark(self.spark, f"{self.root}/snapshots/{run_id(self.as_of)}", run_dir=self.dir, **fields)
+        _mark(self.spark, f"{self.root}/snapshots/{self.id}", run_dir=self.dir,
+              finished_at=F.current_timestamp(), **fields)
 
 
 def _report_step(run: _Run, listings_path: str) -> None:
@@ -102,7 +114,7 @@ def live_refresh(spark: SparkSession, job_pages: DataFrame, census_lines: DataFr
     Returns the flows in rank order, read from this run's flow CSV. With
     `until`, the run stops after that step (a later call resumes it).
     """
-    run = _Run(spark, root, as_of, LIVE_STEPS, until)
+    run = _Run(spark, root, as_of, LIVE_STEPS, until, (job_pages, census_lines, dashboard_pages))
     finished = (
         run.step("listings", lambda: pl.write_listings(job_pages, run.path(""), csv=True))
         and run.step("migration", lambda: pl.write_migration(census_lines, run.path("")))
@@ -132,7 +144,7 @@ def _report_schema(spark: SparkSession):
 def offline_refresh(spark: SparkSession, estimates: DataFrame, fallback_routes: DataFrame, root: str,
                     as_of: datetime | None = None, seed: int = 42) -> DataFrame:
     """Refresh from stand-in listings (expanded estimates) and the sample routes; no listings CSV."""
-    run = _Run(spark, root, as_of, OFFLINE_STEPS, None)
+    run = _Run(spark, root, as_of, OFFLINE_STEPS, None, (estimates, fallback_routes))
     run.step("listings", lambda: expand_counts(estimates, seed=seed, as_of=as_of)
              .write.mode("overwrite").parquet(run.path("listings")))
     run.step("migration", lambda: tag_fallback(fallback_routes).write.mode("overwrite").parquet(run.path("migration")))
@@ -148,7 +160,7 @@ def offline_refresh(spark: SparkSession, estimates: DataFrame, fallback_routes:
 
 def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The markers of completed runs, latest first."""
-    return spark.read.parquet(f"{root.rstrip('/')}/snapshots/*").orderBy(F.col("run_dir").desc())
+    return spark.read.parquet(f"{root.rstrip('/')}/snapshots/*").orderBy(F.col("finished_at").desc())
 
 
 def live_refresh_job(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:

@@ -44,7 +44,10 @@ def choose_migration(spark: SparkSession, census_path: str, fallback_routes: Dat
         lines = spark.read.parquet(census_path)
         lines.schema  # resolves the path now
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):  # the folder exists but holds no file yet
+            lines = spark.createDataFrame([], "line_id bigint, source_file string, line_no int, line string")
+        elif "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            lines = None
+        else:
             raise
-        lines = None
     return source_fallback(lines, fallback_routes)

@@ -13,6 +13,7 @@ reads it back instead of requesting again.
 from __future__ import annotations
 
 import json
+import uuid
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -98,10 +99,23 @@ def fetch_job_pages(regions: DataFrame, transport: Transport, run_tag: str, max_
 
 
 def land_job_pages(spark: SparkSession, fetched: DataFrame, path: str) -> DataFrame:
-    """Write fetched pages to `path` once; if they are already landed there, reuse them."""
-    try:
-        return spark.read.schema(LANDED_SCHEMA).parquet(path).select(*[c.split()[0] for c in LANDED_SCHEMA.split(", ")])
-    except AnalysisException:
-        pass
-    fetched.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Write fetched pages below `path` once; if they are already landed there, reuse them.
+
+    Each attempt writes a folder of its own, and a marker names the one that was
+    completed. What a stopped attempt left behind is never read.
+    """
+    base, columns = path.rstrip("/"), [c.split()[0] for c in LANDED_SCHEMA.split(", ")]
+
+    def landed() -> DataFrame | None:
+        try:
+            attempt = spark.read.schema("attempt string").parquet(f"{base}/landed").agg(F.min("attempt")).first()[0]
+        except AnalysisException:
+            return None
+        return attempt and spark.read.schema(LANDED_SCHEMA).parquet(f"{base}/attempts/{attempt}").select(*columns)
+
+    if (pages := landed()) is None:
+        attempt = uuid.uuid4().hex
+        fetched.write.parquet(f"{base}/attempts/{attempt}")
+        spark.range(1).select(F.lit(attempt).alias("attempt")).write.mode("append").parquet(f"{base}/landed")
+        pages = landed()
+    return pages

@@ -1,6 +1,6 @@
 """Landed job-search API pages: page health, the paging rule and listing rows.
 
-A landed row is one HTTP request. Bodies are parsed with `try_parse_json` into
+A landed row is one HTTP request. Bodies are parsed with `json_object` into
 a VARIANT, which keeps an absent member apart from an explicit JSON null (a
 plain `from_json` would merge the two). All parsing happens map-side; the
 exchanges are the de-duplication of redelivered copies and the window over a
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from odflows.functions.jsontext import json_object
 from odflows.functions.once import with_computed
 
 DEFAULT_MAX_PAGES = 5
@@ -22,12 +23,11 @@ PAGE_COLUMNS = ["fetch_id", "crawl_id", "state", "page", "status", "requested_at
 LISTING_COLUMNS = ["fetch_id", "pos", "crawl_id", "state", "listing_id", "title", "company",
                    "location", "category", "salary_min", "salary_max", "created", "url"]
 
-_OBJECT_START = r"^[ \t\n\r]*\{"
 
 
 def _parsed(body):
     """The body as a VARIANT when it is a JSON object, else null."""
-    return F.when(body.rlike(_OBJECT_START), F.expr("try_parse_json(body)"))
+    return json_object(body)
 
 
 def _results():

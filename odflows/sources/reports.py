@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from odflows.functions.jsontext import json_object
+
 FLOW_STRUCT = ("struct<origin: string, destination: string, migrants: double, dest_job_openings: bigint, "
                "origin_job_openings: bigint, migration_pressure: double, volume_category: string>")
 CATEGORY_STRUCT = "struct<state: string, category: string, count: bigint>"
 
 
 def _parsed_docs(report_docs: DataFrame) -> DataFrame:
-    return report_docs.withColumn(
-        "v", F.when(F.col("doc").rlike(r"^[ \t\n\r]*\{"), F.expr("try_parse_json(doc)")))
+    return report_docs.withColumn("v", json_object(F.col("doc")))
 
 
 def report_quarantine(report_docs: DataFrame) -> DataFrame:

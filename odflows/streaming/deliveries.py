@@ -44,9 +44,10 @@ def recompute(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: s
     result = compute(rows)
     keys = touched.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     # An explicit list of touched keys, so that a key whose result became empty is recorded too.
-    keys.write.mode("overwrite").parquet(_path(state_dir, "touched", f"batch={batch_id}"))
+    # It is written last: until then readers keep the keys' earlier results.
     result.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
         .write.mode("overwrite").parquet(_path(state_dir, "results", f"batch={batch_id}"))
+    keys.write.mode("overwrite").parquet(_path(state_dir, "touched", f"batch={batch_id}"))
 
 
 def current(spark: SparkSession, state_dir: str, key: str, schema) -> DataFrame:

@@ -51,25 +51,25 @@ def incremental_listing_ingest(spark: SparkSession, job_pages: DataFrame, state_
                                max_batches: int | None = None) -> DataFrame:
     """Ingest pages in arrival batches (by month of `received_at`), committing after each batch.
 
-    Progress is a commit log of finished batch labels; a restarted run skips
-    them. After every committed batch the listings table equals a full rebuild
+    Progress is a log of committed batches. A restarted run takes the pages that no
+    committed batch has landed, so pages that arrive later for an old month are
+    ingested too. After every committed batch the listings table equals a full rebuild
     over all pages received so far. With `max_batches`, the run stops early.
     """
-    labelled = job_pages.withColumn("_batch", F.date_format(F.col(batch_column), batch_format))
-    labels = [r["_batch"] for r in labelled.select("_batch").distinct().orderBy("_batch").collect()]
-    log = dv.read_or_none(spark, f"{state_dir.rstrip('/')}/commits")
-    committed = set() if log is None else {r["label"] for r in log.select("label").collect()}
-    ran = 0
-    for n, label in enumerate(labels):
-        if label in committed:
-            continue
-        if max_batches is not None and ran >= max_batches:
-            break
-        batch = labelled.filter(F.col("_batch") == label).drop("_batch")
+    base = state_dir.rstrip("/")
+    log = dv.read_or_none(spark, f"{base}/commits")
+    committed = [] if log is None else sorted({r["n"] for r in log.select("n").collect()})
+    waiting = job_pages.withColumn("_batch", F.date_format(F.col(batch_column), batch_format))
+    if committed:
+        landed = spark.read.parquet(*[f"{base}/landed/batch={n}" for n in committed])
+        waiting = waiting.join(landed.select("fetch_id").distinct(), "fetch_id", "left_anti").select(waiting.columns)
+    labels = [r["_batch"] for r in waiting.select("_batch").distinct().orderBy("_batch").collect()]
+    first = committed[-1] + 1 if committed else 0
+    for n, label in enumerate(labels[:max_batches], first):
+        batch = waiting.filter(F.col("_batch") == label).drop("_batch")
         dv.recompute(spark, batch, n, state_dir, "crawl_id", crawl_listings)
         dv.current(spark, state_dir, "crawl_id", LISTING_SCHEMA).write.mode("overwrite") \
             .parquet(f"{table_path.rstrip('/')}/v{n:06d}")
-        spark.createDataFrame([(label,)], "label string").write.mode("overwrite") \
-            .parquet(f"{state_dir.rstrip('/')}/commits/batch={n}")
-        ran += 1
+        spark.createDataFrame([(n, label)], "n int, label string").write.mode("overwrite") \
+            .parquet(f"{base}/commits/batch={n}")
     return dv.current(spark, state_dir, "crawl_id", LISTING_SCHEMA)

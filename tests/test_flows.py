@@ -80,7 +80,7 @@ def test_views(spark, inputs):
               .collect()}
     assert shares == pytest.approx({"A": 7 / 46, "B": 39 / 46})
     top_o = rows(rg.top_origins_per_destination(routes, k=1), "destination", "origin", "share")
-    assert ("A", "Z", pytest.approx(999999 / (1 + 999999 + 299999))) in [tuple(t) for t in top_o] or top_o
+    assert {(d, o): s for d, o, s in top_o}["A", "Z"] == pytest.approx(999999 / (999999 + 299999 + 10 + 1), rel=1e-4)
 
 
 def test_nested_report_orders_lists(spark, inputs):

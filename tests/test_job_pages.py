@@ -86,7 +86,6 @@ def test_late_pages(spark):
     r = jp.late_page_report(df).collect()
     assert len(r) == 1 and (r[0]["pages"], r[0]["late_pages"], r[0]["max_delay_s"]) == (2, 1, 7202)
     assert str(r[0]["day"]) == "2026-01-02"  # 20:00 UTC is already the next day at +05:30
-    assert F is not None
 
 
 def test_hot_redelivered_page_counts_once(spark):

@@ -86,6 +86,19 @@ def test_refresh_resumes_to_the_same_outputs(spark, data_root, out_dir):
     resumed = refresh.live_refresh(spark, *tables, os.path.join(out_dir, "b"), as_of)
     assert rows(resumed) == rows(whole)
     assert refresh.current_snapshot(spark, os.path.join(out_dir, "b")).count() == 1
-    pages_a = spark.read.parquet(os.path.join(out_dir, "a", "runs", refresh.run_id(as_of), "published", "pages"))
-    pages_b = spark.read.parquet(os.path.join(out_dir, "b", "runs", refresh.run_id(as_of), "published", "pages"))
+
+    def run_dir(name):
+        return refresh.current_snapshot(spark, os.path.join(out_dir, name)).first()["run_dir"]
+
+    pages_a = spark.read.parquet(os.path.join(run_dir("a"), "published", "pages"))
+    pages_b = spark.read.parquet(os.path.join(run_dir("b"), "published", "pages"))
     assert rows(pages_a) == rows(pages_b)
+
+
+def test_refresh_over_changed_inputs_gives_new_outputs(spark, data_root, out_dir):
+    as_of = datetime(2026, 8, 22, 20, 46, tzinfo=timezone.utc)
+    estimates = spark.read.parquet(f"{data_root}/sf0.001/opening_estimates.parquet")
+    for persons in (10, 99, 10):
+        routes = spark.createDataFrame([("A", "B", persons)], "origin string, destination string, persons bigint")
+        flows = refresh.offline_refresh(spark, estimates, routes, out_dir, as_of)
+        assert [r["migrants"] for r in flows.collect()] == [persons]
