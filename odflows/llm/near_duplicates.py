@@ -27,6 +27,7 @@ from odflows.sources.tables import materialize, read_table
 
 BITS = 64
 SEED = 42
+MAX_PROBES = 10_000  # changes of one part that a query can list
 
 
 def simhash(text: str | None, words: int = 4) -> int:
@@ -99,6 +100,7 @@ def plan_parts(sample: np.ndarray, total: int, distance: int) -> list[Part]:
     A part of threshold t costs the probes it makes and the candidates it finds. The
     thresholds plus one add up to the distance plus one, which guarantees every pair.
     """
+    total = max(1, total)
     bits = ((sample[:, None] >> np.arange(BITS)) & 1).astype(np.float64)
     best: tuple[float, list[Part]] = (np.inf, [])
     for count in range(1, distance + 2):
@@ -113,7 +115,8 @@ def plan_parts(sample: np.ndarray, total: int, distance: int) -> list[Part]:
             cost = [0.0]
             for t in range(distance + 1):
                 probes = sum(comb(len(group), n) for n in range(min(t, len(group)) + 1))
-                cost.append(total * probes + total ** 2 * max(share[t], probes / 2 ** len(group)))
+                cost.append(total * probes + total ** 2 * max(share[t], probes / 2 ** len(group))
+                            if probes <= MAX_PROBES else np.inf)
             options: dict[int, tuple[float, list[int]]] = {}
             for used, (paid, chosen) in state.items():
                 for more in range(distance + 2 - used):

@@ -164,7 +164,7 @@ def test_held_out_quality_and_toxicity(tables, docs):
     chain = toxicity.fit_toxicity(tables["documents"], known.select("doc_id", "toxic"), ["toxic"])
     flagged = test.select("toxic", (toxicity.toxicity_scores(chain, F.col("text"))["toxic"] >= 0.5).alias("f")).collect()
     assert sum(r.f for r in flagged if r.toxic == 0) <= 1 and sum(r.f for r in flagged if r.toxic) > 0
-    assert docs.select(quality.quality_score(model, F.col("text"))).where("score(text) between 0 and 1").count() == docs.count()
+    assert docs.select(quality.quality_score(model, F.col("text")).alias("s")).where("s between 0 and 1").count() == docs.count()
     assert quality.fit_quality(tables["documents"], known.limit(0).select("doc_id", F.col("quality").alias("label"))) \
         .predict(np.zeros((1, len(quality.STATISTICS))))[0] == 0.5
 
