@@ -8,7 +8,7 @@ uses a ranked window that Spark limits per group before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflows.functions.clock import IST_OFFSET_SECONDS, local_date
@@ -144,3 +144,21 @@ def listings_upsert(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 def current_listings_view(merged: DataFrame) -> DataFrame:
     fields = ["state", "title", "company", "location", "category", "salary_min", "salary_max", "created", "url"]
     return merged.select("listing_id", *[F.col(f"latest.{f}").alias(f) for f in fields], "first_seen", "last_seen")
+
+
+def repost_map(current: DataFrame) -> DataFrame:
+    """Map each current listing to the first listing of the same advertisement.
+
+    Listings of one region are the same advertisement if title and company are equal apart
+    from case and surplus spaces. One without a title or company is its own.
+    """
+    def plain(name: str) -> Column:
+        return F.lower(F.trim(F.regexp_replace(name, " +", " ")))
+    named = (F.coalesce(plain("title"), F.lit("")) != "") & (F.coalesce(plain("company"), F.lit("")) != "")
+    ad = F.when(named, F.struct("state", plain("title").alias("title"), plain("company").alias("company"),
+                                F.lit("").alias("own"))).otherwise(
+        F.struct("state", F.lit("").alias("title"), F.lit("").alias("company"), F.col("listing_id").alias("own")))
+    rows = current.select("listing_id", "first_seen", ad.alias("ad"))
+    ads = rows.groupBy("ad").agg(F.min(F.struct("first_seen", "listing_id")).alias("first"),
+                                 F.count(F.lit(1)).alias("ids"))
+    return rows.join(ads, "ad").select("listing_id", F.col("first.listing_id").alias("original_id"), "ids")

@@ -78,3 +78,19 @@ def report_route_changes(reports: DataFrame) -> DataFrame:
             .withColumn("prev_migrants", F.lag("migrants").over(w))
             .select("report_id", "origin", "destination", "migrants", "prev_report_id", "prev_migrants",
                     (F.col("migrants") - F.col("prev_migrants")).alias("change")))
+
+
+def route_volume_history(reports: DataFrame) -> DataFrame:
+    """Per route, its migrants in every stored report that holds it, in report order, with the first and last report."""
+    entries = (reports.select("report_id", "generated_at", F.explode("flows").alias("f"))
+               .where("f.origin is not null and f.destination is not null")
+               .groupBy("f.origin", "f.destination", "report_id", "generated_at")
+               .agg(F.sum("f.migrants").alias("migrants")))
+    history = F.transform(F.sort_array(F.collect_list(F.struct("generated_at", "report_id", "migrants"))),
+                          lambda x: F.struct(x["report_id"].alias("report_id"), x["generated_at"].alias("generated_at"),
+                                             x["migrants"].alias("migrants")))
+    first, last = F.element_at("history", 1), F.element_at("history", -1)
+    return (entries.groupBy("origin", "destination").agg(history.alias("history"))
+            .select("origin", "destination", F.size("history").cast("bigint").alias("reports"),
+                    first["report_id"].alias("first_report_id"), first["generated_at"].alias("first_generated_at"),
+                    last["report_id"].alias("last_report_id"), last["generated_at"].alias("last_generated_at"), "history"))

@@ -30,3 +30,13 @@ def route_pressure_quantiles_approx(flows: DataFrame, accuracy: int = QUANTILE_A
     return (flows.groupBy("volume_category").agg(F.count(F.lit(1)).alias("routes"), q.alias("q"))
             .select("volume_category", "routes", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                     F.col("q")[2].alias("q3")))
+
+
+def crawl_latency_quantiles(job_pages: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per region, quantiles of the seconds between requesting a page and receiving it; redelivered copies count once."""
+    delay = (F.unix_micros("received_at") - F.unix_micros("requested_at")) / 1e6
+    q = F.percentile_approx("delay", [0.5, 0.95, 0.99], accuracy)
+    return (job_pages.select("fetch_id", "state", delay.alias("delay")).distinct()
+            .groupBy("state").agg(F.count(F.lit(1)).alias("pages"), q.alias("q"), F.max("delay").alias("max_delay_s"))
+            .select("state", "pages", F.col("q")[0].alias("p50_s"), F.col("q")[1].alias("p95_s"),
+                    F.col("q")[2].alias("p99_s"), "max_delay_s"))

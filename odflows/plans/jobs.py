@@ -205,6 +205,14 @@ def salary_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sk.salary_quantiles_approx(_listings(spark, data_dir))
 
 
+def crawl_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sk.crawl_latency_quantiles(_pages(spark, data_dir))
+
+
+def route_volume_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rp.route_volume_history(_reports(spark, data_dir))
+
+
 def category_from_title_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_from_title(_listings(spark, data_dir))
 

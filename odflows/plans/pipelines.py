@@ -194,3 +194,7 @@ def listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     if current is None:
         current = ls.listings_upsert(None, staged.limit(0))
     return ls.current_listings_view(current)
+
+
+def repost_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ls.repost_map(listings_upsert(spark, data_dir))

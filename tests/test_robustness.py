@@ -86,3 +86,12 @@ def test_categories_equal_naive_bayes_over_all_of_them(spark):
         best = max(sorted(score), key=score.get)
         assert got[i]["predicted_category"] == best
         assert abs(got[i]["posterior"] - 1 / sum(math.exp(s - score[best]) for s in score.values())) < 1e-9
+
+
+def test_reposted_advertisements(spark):
+    from odflows.operators.listings import repost_map
+    data = [("b", "A", " Cook  chef", "Cafe", 2), ("a", "A", "cook CHEF ", "cafe", 2), ("c", "A", "Cook chef", "Cafe", 3),
+            ("d", "B", "Cook chef", "Cafe", 1), ("e", "A", " ", "Cafe", 1), ("f", "A", " ", "Cafe", 1), ("g", "A", None, "Cafe", 1)]
+    df = spark.createDataFrame(data, "listing_id string, state string, title string, company string, first_seen int")
+    assert {tuple(r) for r in repost_map(df).collect()} == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1),
+                                                           ("e", "e", 1), ("f", "f", 1), ("g", "g", 1)}
