@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from odflows.sources.tables import read_table
 
 # Unicode white space, written out because regular expression libraries differ on control characters.
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Contractions, letters, numbers and other signs, each with at most one space before them; then white space.
 WORD = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p{N}]+|["
         + SPACE + r"]+(?![^" + SPACE + r"])|[" + SPACE + r"]+")
