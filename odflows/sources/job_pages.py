@@ -24,7 +24,6 @@ LISTING_COLUMNS = ["fetch_id", "pos", "crawl_id", "state", "listing_id", "title"
                    "location", "category", "salary_min", "salary_max", "created", "url"]
 
 
-
 def _parsed(body):
     """The body as a VARIANT when it is a JSON object, else null."""
     return json_object(body)
