@@ -1,9 +1,9 @@
 """Encode text to byte-level BPE token ids and decode ids to bytes.
 
 Texts are split into words by the vocabulary's pattern, and each distinct word of a
-block of texts is encoded once: higher-order functions fold the ranked merges over
-the word's bytes, looking pairs up in a literal map of ranks. Blocks hold whole
-texts and stay in their partition, so encoding needs no exchange.
+task's texts is encoded once: higher-order functions fold the ranked merges over
+the word's bytes, looking pairs up in a literal map of ranks. Texts stay in their
+partition, so encoding needs no exchange.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ import hashlib
 import heapq
 import json
 import os
-import zlib
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -30,11 +30,12 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Contractions, letters, numbers and other signs, each with at most one space before them; then white space.
 WORD = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p{N}]+|["
         + SPACE + r"]+(?![^" + SPACE + r"])|[" + SPACE + r"]+")
-BLOCK = 8_000_000  # characters of text whose distinct words are encoded together
-LONG = 48           # longer words (in bytes) are merged with a heap, as folding takes time with the square of the length
-SLOTS = 8_192       # the literal map is dealt into so many small ones, because looking up a key scans its map
+BLOCK = 1_000_000    # characters of text whose new words are encoded together
+LONG = 48            # longer words (in bytes) are merged with a heap, as folding takes time with the square of the length
+VOCABULARY = 500_000  # distinct words that a task remembers before it starts anew
+RANK_BITS = 20
 
-BLOCK_SCHEMA = "keys array<bigint>, sizes array<int>, codes array<int>, words array<binary>"
+BLOCK_SCHEMA = "keys array<bigint>, sizes array<int>, codes array<int>, start int, words array<binary>, known array<array<int>>"
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -49,37 +50,58 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 class RankMap:
-    """The ranks as a literal of the query: slots of tokens with their ranks."""
+    """The ranks of joined pairs of tokens as literals of the query, found without a search.
+
+    A pair is numbered left * n + right and stands at (number + shift) mod the table's size,
+    where the shift depends on the number's group. The shifts are chosen so that no two pairs
+    share a place. Each place holds the pair's number beside the rank, to tell other pairs apart.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
-        slots: list[dict[str, list]] = [{"tokens": [], "ranks": []} for _ in range(SLOTS)]
-        for token, rank in ranks.items():
-            slot = slots[zlib.crc32(token) % SLOTS]
-            slot["tokens"].append(base64.b64encode(token).decode())
-            slot["ranks"].append(rank)
-        self._slots = F.from_json(F.lit(json.dumps(slots)), "array<struct<tokens:array<binary>,ranks:array<int>>>")
-
-    def rank(self, token: Column) -> Column:
-        """The rank of a token, null for other bytes."""
-        return _let(F.get(self._slots, F.pmod(F.crc32(token), F.lit(SLOTS)).cast("int")),
-                    lambda slot: F.get(slot["ranks"], (F.array_position(slot["tokens"], token) - 1).cast("int")))
+        if len(ranks) > 1 << RANK_BITS or any(bytes([i]) not in ranks for i in range(256)):
+            raise ValueError("the vocabulary must hold every single byte and at most 2^20 tokens")
+        self._n = max(ranks.values()) + 1
+        self._groups = self._n + 1
+        pairs = [(ranks[token[:i]] * self._n + ranks[token[i:]], rank) for token, rank in ranks.items()
+                 for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
+        # One more than a multiple of the groups: two pairs never agree in both group and place.
+        self._size = self._groups * (2 * len(pairs) // self._groups + 2) + 1
+        groups: dict[int, list[tuple[int, int]]] = {}
+        for pair in pairs:
+            groups.setdefault(pair[0] % self._groups, []).append(pair)
+        shifts, table = [0] * self._groups, [1 << 62] * self._size
+        free = bytearray(b"\1") * self._size
+        for group, members in sorted(groups.items(), key=lambda x: -len(x[1])):
+            start = group * 7919  # spreads the groups over the table, so that few shifts have to be tried
+            shift = next(d % self._size for d in range(start, start + self._size)
+                         if all(free[(k + d) % self._size] for k, _ in members))
+            shifts[group] = shift
+            for number, rank in members:
+                at = (number + shift) % self._size
+                free[at], table[at] = 0, number << RANK_BITS | rank
+        self._shifts, self._table, self._letters = (
+            F.from_json(F.lit(json.dumps(x)), "array<bigint>")
+            for x in (shifts, table, [ranks[bytes([i])] for i in range(256)]))
 
     def merge(self, word: Column) -> Column:
         """Token ids of a word: join the pair of neighbours with the lowest rank until no pair has one."""
+        def rank(pair: Column) -> Column:
+            """The rank of a pair, or a number above all ranks."""
+            at = (F.get(self._shifts, (pair % self._groups).cast("int")) + pair) % self._size
+            return F.get(self._table, at.cast("int")).bitwiseXOR(F.shiftleft(pair, RANK_BITS))
+
         def step(parts: Column, _: Column) -> Column:
-            pairs = F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))),
-                                lambda right, i: self.rank(F.concat(F.get(parts, i), right)))
-            return _let(pairs, lambda ranks: _let(
-                F.array_position(ranks, F.array_min(ranks)).cast("int"),
-                lambda at: F.when(at.isNull(), parts).otherwise(F.concat(
-                    F.slice(parts, F.lit(1), at - 1), F.array(F.concat(F.get(parts, at - 1), F.get(parts, at))),
-                    F.slice(parts, at + 2, F.size(parts))))))
+            pairs = F.transform(parts, lambda left, i: left * self._n + F.get(parts, i + 1))
+            return _let(F.transform(pairs, rank), lambda ranks: _let(
+                F.array_min(ranks), lambda low: F.when(low < 1 << RANK_BITS, _let(
+                    F.array_position(ranks, low).cast("int"), lambda at: F.concat(
+                        F.slice(parts, F.lit(1), at - 1), F.array(low), F.slice(parts, at + 2, F.size(parts)))))
+                .otherwise(parts)))
 
         size = F.length(word)
-        letters = F.transform(F.sequence(F.lit(1), size), lambda i: F.substring(word, i, F.lit(1)))
-        folded = F.aggregate(F.sequence(F.lit(2), F.greatest(size, F.lit(2))), letters, step)
-        return _let(self.rank(word), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(
-            F.transform(folded, self.rank)))
+        letters = F.transform(F.sequence(F.lit(1), size), lambda i: F.get(
+            self._letters, F.conv(F.hex(F.substring(word, i, F.lit(1))), 16, 10).cast("int")))
+        return F.aggregate(F.sequence(F.lit(2), F.greatest(size, F.lit(2))), letters, step).cast("array<int>")
 
 
 def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -102,27 +124,67 @@ def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[x] for x in token if x]
 
 
-def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Distinct words of blocks of texts, with the place of each word in its texts."""
-    find = regex.compile(WORD).findall
+def _words(ranks: dict[bytes, int]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Number the words of blocks of texts; each word is sent on once, with the block that first has it.
 
-    def block() -> pd.DataFrame:
-        return pd.DataFrame({"keys": [keys], "sizes": [sizes], "codes": [np.concatenate(codes)],
-                             "words": [[w.encode("utf-8", "replace") for w in number]]})
+    Words that are tokens themselves and long words are encoded here (`known`), and are null in `words`.
+    """
+    def encoded(word: bytes) -> list[int] | None:
+        if word in ranks:
+            return [ranks[word]]
+        return merge_long(word, ranks) if len(word) > LONG else None
+
+    def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        find = regex.compile(WORD).findall
+        number: dict[str, int] = {}
+        keys, sizes, codes, start, held = [], [], [], 0, 0
+
+        def block() -> pd.DataFrame:
+            new = [w.encode("utf-8", "replace") for w in islice(reversed(number), len(number) - start)][::-1]
+            ids = [encoded(w) for w in new]
+            return pd.DataFrame({"keys": [keys], "sizes": [sizes], "codes": [np.concatenate(codes)], "start": [start],
+                                 "words": [[w if x is None else None for w, x in zip(new, ids, strict=True)]],
+                                 "known": [[x for x in ids if x is not None]]})
 
-    keys, sizes, codes, number, held = [], [], [], {}, 0
+        for frame in frames:
+            for key, text in zip(frame.iloc[:, 0], frame.iloc[:, 1], strict=True):
+                found = find(text or "")
+                keys.append(key)
+                sizes.append(len(found))
+                codes.append(np.fromiter((number.setdefault(w, len(number)) for w in found), np.int32, len(found)))
+                held += len(text or "")
+                if held >= BLOCK:
+                    yield block()
+                    if len(number) > VOCABULARY:
+                        number.clear()
+                    keys, sizes, codes, start, held = [], [], [], len(number), 0
+        if keys:
+            yield block()
+
+    return blocks
+
+
+def _texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Token ids of the texts of each block, put together from those of its words."""
+    width = flat = None
     for frame in frames:
-        for key, text in zip(frame.iloc[:, 0], frame.iloc[:, 1], strict=True):
-            found = find(text or "")
-            keys.append(key)
-            sizes.append(len(found))
-            codes.append(np.fromiter((number.setdefault(w, len(number)) for w in found), np.int32, len(found)))
-            held += len(text or "")
-            if held >= BLOCK:
-                yield block()
-                keys, sizes, codes, number, held = [], [], [], {}, 0
-    if keys:
-        yield block()
+        for row in frame.itertuples():
+            known = iter(row.known)
+            ids = [next(known) if x is None else x for x in row.ids]
+            if row.start == 0:
+                width, flat = np.zeros(0, np.int64), np.zeros(0, np.int32)
+            width = np.concatenate([width, np.array([len(x) for x in ids], dtype=np.int64)])
+            flat = np.concatenate([flat, *ids]).astype(np.int32)
+            first = width.cumsum() - width
+            end = np.cumsum(row.sizes)
+            for low in range(0, len(row.keys), 256):
+                keys, at = row.keys[low:low + 256], end[low:low + 256]
+                codes = np.asarray(row.codes[at[0] - row.sizes[low]:at[-1]], dtype=np.int64)
+                counts = width[codes]
+                stop = counts.cumsum()
+                tokens = flat[np.arange(counts.sum()) + np.repeat(first[codes] - stop + counts, counts)]
+                cut = np.concatenate([[0], stop])[at - (at[0] - row.sizes[low])]
+                yield pd.DataFrame({"doc_id": keys, "token_ids": np.split(tokens, cut[:-1])})
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -131,30 +193,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Null and empty texts have no tokens. Special tokens are treated as ordinary text.
     """
     table = RankMap(ranks)
-    blocks = docs.select("doc_id", "text").mapInPandas(_blocks, BLOCK_SCHEMA)
-    short = F.transform("words", lambda w: F.when(F.length(w) <= LONG, table.merge(w)))
-    encoded = blocks.select("keys", "sizes", "codes", short.alias("ids"),
-                            F.filter("words", lambda w: F.length(w) > LONG).alias("long_words"))
-
-    def texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for row in frame.itertuples():
-                rest = iter(row.long_words)
-                ids = [merge_long(next(rest), ranks) if x is None else x for x in row.ids]
-                width = np.array([len(x) for x in ids], dtype=np.int64)
-                flat = np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32)
-                first = width.cumsum() - width
-                end = np.cumsum(row.sizes)
-                for low in range(0, len(row.keys), 256):
-                    keys, at = row.keys[low:low + 256], end[low:low + 256]
-                    codes = np.asarray(row.codes[at[0] - row.sizes[low]:at[-1]], dtype=np.int64)
-                    counts = width[codes]
-                    stop = counts.cumsum()
-                    tokens = flat[np.arange(counts.sum()) + np.repeat(first[codes] - stop + counts, counts)]
-                    cut = np.concatenate([[0], stop])[at - (at[0] - row.sizes[low])]
-                    yield pd.DataFrame({"doc_id": keys, "token_ids": np.split(tokens, cut[:-1])})
-
-    return encoded.mapInPandas(texts, "doc_id bigint, token_ids array<int>")
+    return (docs.select("doc_id", "text").mapInPandas(_words(ranks), BLOCK_SCHEMA)
+            .select("keys", "sizes", "codes", "start", "known",
+                    F.transform("words", lambda w: F.when(w.isNotNull(), table.merge(w))).alias("ids"))
+            .mapInPandas(_texts, "doc_id bigint, token_ids array<int>"))
 
 
 def decode(token_ids: Column, ranks: dict[bytes, int]) -> Column:
