@@ -37,23 +37,32 @@ def openings_by_state_category(listings: DataFrame) -> DataFrame:
             .groupBy("state", "category").agg(F.count(F.lit(1)).alias("count")))
 
 
-def flow_table(routes: DataFrame, openings: DataFrame,
-               high: float = HIGH_FROM, medium: float = MEDIUM_FROM) -> DataFrame:
-    """One row per route with openings at both ends, pressure index and volume tier."""
-    dest = openings.select(F.col("state").alias("destination"),
+def flow_table(routes: DataFrame, openings: DataFrame, high: float = HIGH_FROM, medium: float = MEDIUM_FROM,
+               per: tuple[str, ...] = ()) -> DataFrame:
+    """One row per route with openings at both ends, pressure index and volume tier.
+
+    With `per`, both inputs also have these columns, and openings count only where they agree.
+    """
+    dest = openings.select(*per, F.col("state").alias("destination"),
                            F.col("job_openings").alias("dest_job_openings"))
-    orig = openings.select(F.col("state").alias("origin"),
+    orig = openings.select(*per, F.col("state").alias("origin"),
                            F.col("job_openings").alias("origin_job_openings"))
     zero = F.lit(0).cast("bigint")
-    joined = (routes.join(dest, "destination", "left").join(orig, "origin", "left")
+    joined = (routes.join(dest, [*per, "destination"], "left").join(orig, [*per, "origin"], "left")
               .withColumn("dest_job_openings", F.coalesce("dest_job_openings", zero))
               .withColumn("origin_job_openings", F.coalesce("origin_job_openings", zero)))
     return joined.select(
-        "origin", "destination", "migrants", "dest_job_openings", "origin_job_openings",
+        *per, "origin", "destination", "migrants", "dest_job_openings", "origin_job_openings",
         pressure(F.col("migrants"), F.col("dest_job_openings")).alias("migration_pressure"),
         volume_tier(F.col("migrants"), high, medium).alias("volume_category"))
 
 
+def daily_flow_tables(routes: DataFrame, daily_openings: DataFrame, days: DataFrame) -> DataFrame:
+    """The flow table of each day: every route on every day of `days`, with that day's openings (state, day, openings)."""
+    openings = daily_openings.select("day", "state", F.col("openings").alias("job_openings"))
+    return flow_table(routes.crossJoin(days.select("day").distinct()), openings, per=("day",))
+
+
 def route_order():
     return [F.col("migrants").desc(), F.col("origin").asc(), F.col("destination").asc()]
 

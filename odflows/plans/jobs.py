@@ -27,7 +27,7 @@ from odflows.sources import census as cs
 from odflows.sources import job_pages as jp
 from odflows.sources.estimates import expand_counts, latest_estimates
 from odflows.sources.fallback import choose_migration
-from odflows.sources.reports import latest_report, report_scan
+from odflows.sources.reports import latest_report, report_audit, report_scan
 from odflows.sources.tables import read_table
 
 
@@ -81,6 +81,10 @@ def census_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.census_file_validation(_lines(spark, data_dir))
 
 
+def census_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cs.census_file_drift(_lines(spark, data_dir))
+
+
 def census_reject_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cs.census_reject_lines(_lines(spark, data_dir))
 
@@ -299,6 +303,10 @@ def report_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reports(spark, data_dir)
 
 
+def report_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_audit(read_table(spark, data_dir, "report_docs"))
+
+
 def state_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.state_hotspots(_reports(spark, data_dir))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from odflows.functions.clock import as_of_literal, stamp_text
+from odflows.functions.clock import as_of_literal, local_date, stamp_text
 from odflows.operators import flows as fl
 from odflows.operators import listings as ls
 from odflows.operators import report as rp
@@ -125,6 +125,22 @@ def flow_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_flows(fl.route_totals(migration), fl.openings_by_state(listings), out)
 
 
+def write_daily_flows(daily: DataFrame, path: str) -> DataFrame:
+    """Store flow tables by day; days that are written again are replaced, others stay."""
+    (daily.repartition("day").write.partitionBy("day").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+    return daily.sparkSession.read.schema(daily.schema).parquet(path).select(daily.columns)
+
+
+def flow_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the flow table of every day on which pages were requested."""
+    pages = read_table(spark, data_dir, "job_pages", spread=True)
+    days = pages.select(local_date(F.col("requested_at")).alias("day")).dropna()
+    routes = fl.route_totals(cs.load_work_migration(read_table(spark, data_dir, "census_lines", spread=True)))
+    daily = fl.daily_flow_tables(routes, ls.daily_openings_by_state(jp.ingest_listings_detailed(pages)), days)
+    return write_daily_flows(daily, _join(fresh_dir(spark, "daily-flows"), "flows"))
+
+
 def flows_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     routes = fl.route_totals(cs.load_work_migration(read_table(spark, data_dir, "census_lines", spread=True)))
     openings = fl.openings_by_state(jp.ingest_listings(read_table(spark, data_dir, "job_pages", spread=True)))

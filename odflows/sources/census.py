@@ -155,3 +155,32 @@ def reason_mix_by_destination(lines: DataFrame, reasons: list[str] | None = None
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.coalesce(F.sum("persons"), F.lit(0.0)).alias("persons"))
             .withColumn("work", F.coalesce(F.col("reason_key").isin(reasons), F.lit(False))))
+
+
+def census_file_drift(lines: DataFrame) -> DataFrame:
+    """Per file, how its header and reasons differ from those of the files with the most common header.
+
+    Usual reasons are those of more than half of these files. Files without a header
+    lack every column; without any header at all, no column or reason is usual.
+    """
+    none = F.array().cast("array<string>")
+    reasons = (census_scan(lines).filter(F.col("reason").isNotNull())
+               .groupBy("source_file").agg(F.collect_set("reason").alias("reasons")))
+    files = (file_headers(lines).select("source_file", "header").join(reasons, "source_file", "left")
+             .withColumn("reasons", F.coalesce("reasons", none)))
+    common = (files.filter(F.col("header").isNotNull()).groupBy("header").agg(F.count(F.lit(1)).alias("files"))
+              .orderBy(F.desc("files"), "header").limit(1).select(F.col("header").alias("common"), "files"))
+    usual = (files.join(common, F.col("header") == F.col("common"))
+             .select("files", F.explode("reasons").alias("reason"))
+             .groupBy("reason").agg(F.count(F.lit(1)).alias("n"), F.first("files").alias("files"))
+             .filter(F.col("n") * 2 > F.col("files"))
+             .agg(F.collect_list("reason").alias("usual")))
+    expected = usual.join(common, F.lit(True), "left")  # one row each
+
+    def lacking(names: str, others: str):
+        return F.array_sort(F.array_except(F.coalesce(names, none), F.coalesce(others, none)))
+
+    return files.crossJoin(expected).select(
+        "source_file", "header", F.coalesce(F.col("header") == F.col("common"), F.lit(False)).alias("same_header"),
+        lacking("common", "header").alias("missing_columns"), lacking("header", "common").alias("extra_columns"),
+        lacking("reasons", "usual").alias("new_reasons"), lacking("usual", "reasons").alias("missing_reasons"))
