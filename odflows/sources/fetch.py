@@ -6,7 +6,7 @@ rule would. Every response, good or bad, becomes one landed row. Ids are
 hashes of the run tag, region and page, so a retried task lands identical rows.
 The transport is injected: anything callable as `transport(state, page)`
 returning `(status, body)`, with `(None, None)` for a request that got no
-response. Landing is done once: a run that finds its landing folder complete
+response. `fetch_crawls` can hand it another column than the region's name. Landing is done once: a run that finds its landing folder complete
 reads it back instead of requesting again.
 """
 
@@ -63,14 +63,14 @@ def _page_is_last(status, body) -> bool:
     return not isinstance(results, list) or len(results) == 0
 
 
-def _fetcher(transport: Transport, max_pages: int):
+def _fetcher(transport: Callable, max_pages: int, asked: str):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for regions in batches:
+        for crawls in batches:
             out = []
-            for state, crawl_id in zip(regions["state"], regions["crawl_id"]):
+            for state, crawl_id, target in zip(crawls["state"], crawls["crawl_id"], crawls[asked]):
                 for page in range(1, max_pages + 1):
                     requested = datetime.now(timezone.utc)
-                    status, body = transport(state, page)
+                    status, body = transport(target, page)
                     received = datetime.now(timezone.utc)
                     out.append({"crawl_id": int(crawl_id), "state": state, "page": page, "status": status,
                                 "body": body, "requested_at": requested, "received_at": received})
@@ -91,9 +91,17 @@ def fetch_job_pages(regions: DataFrame, transport: Transport, run_tag: str, max_
     crawls = (regions.select("state").distinct()
               .withColumn("crawl_id", F.abs(F.xxhash64(F.lit(run_tag), "state")))
               .repartition(n, "state"))
+    return fetch_crawls(crawls, transport, max_pages)
+
+
+def fetch_crawls(crawls: DataFrame, transport: Callable, max_pages: int = 5, asked: str = "state") -> DataFrame:
+    """Request pages of every crawl (crawl_id, state); one row per response.
+
+    The transport gets the crawl's value of column `asked` and the page number.
+    """
     schema = "crawl_id bigint, state string, page int, status int, body string, " \
              "requested_at timestamp, received_at timestamp"
-    fetched = crawls.mapInPandas(_fetcher(transport, max_pages), schema)
+    fetched = crawls.mapInPandas(_fetcher(transport, max_pages, asked), schema)
     return fetched.select(F.abs(F.xxhash64("crawl_id", "page")).alias("fetch_id"), "crawl_id", "state", "page",
                           "status", "body", "requested_at", "received_at")
 
