@@ -2,7 +2,7 @@
 
 The model is two count tables, of words and of pairs of neighbouring words. Each text's
 word pairs are joined to the pairs' table, and the log scores are summed per document.
-A pair that occurs once in the corpus counts as unseen and backs off to its second word.
+Only a pair without a count backs off to its second word.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     total = float(np.log(max(1, counts.sum())))
     logs = spark.sparkContext.broadcast(np.log(np.maximum(counts, 1)).astype(np.float32))
 
-    seen = (texts.select(F.explode(_pairs_of("text")).alias("pair")).groupBy("pair").count().where("count > 1"))
+    seen = (texts.select(F.explode(_pairs_of("text")).alias("pair")).groupBy("pair").count())
 
     @F.pandas_udf(T.DoubleType())
     def gain(pairs: pd.Series, count: pd.Series) -> pd.Series:

@@ -133,7 +133,7 @@ def test_language_model_scores(docs, by_id, none):
     for r in language_model.score_texts(docs).collect():
         w = words[r.doc_id]
         expected = sum(log(one[x] / total) for x in w[:1]) + sum(
-            log(two[a, b] / one[a]) if two[a, b] > 1 else log(0.4 * one[b] / total) for a, b in zip(w, w[1:], strict=False))
+            log(two[a, b] / one[a]) for a, b in zip(w, w[1:], strict=False))
         assert r.n_words == len(w) and r.log_score == pytest.approx(expected, abs=1e-3 * max(1, len(w)))
 
 
