@@ -19,8 +19,14 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without an identifiable language: null texts and texts without a letter."""
-    found = language.identify(language.language_model_of(docs), F.col("text"))
+    """Drop texts without an identifiable language: null texts and texts without a letter.
+
+    The same texts are dropped when no document says its language, so that there is none to learn.
+    """
+    model = language.language_model_of(docs)
+    if not model.languages:
+        return docs.where(language.has_letters(F.col("text")))
+    found = language.identify(model, F.col("text"))
     return docs.where(found["lang"] != language.UNKNOWN)
 
 

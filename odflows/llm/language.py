@@ -206,6 +206,14 @@ def identify(model: LanguageModel, text: Column) -> Column:
     return label(text)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has a word; no language is identified without one."""
+    @F.pandas_udf("boolean")
+    def some(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(words_of(x)) for x in texts], dtype=bool)
+    return some(text)
+
+
 def language_model_of(docs: DataFrame, max_rows: int = 800) -> LanguageModel:
     """Learn from the documents' own `lang`, leaving one document in four out."""
     known = docs.where(fold_of(F.col("doc_id"), 4) != 2).select("doc_id", "lang")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from odflows.llm import (byte_bpe, contamination, exact_duplicates, language, language_model, near_duplicates, quality,
                          repeated_passages, toxicity, url_filter)
 
@@ -183,3 +184,10 @@ def test_held_out_and_mixed_languages(spark, tables):
     labels = model.label_words([words[0] + words[1]]).argmax(axis=1)
     assert np.mean(labels[:len(words[0])] == model.languages.index("en")) > 0.8
     assert np.mean(labels[len(words[0]):] == model.languages.index("fr")) > 0.8
+
+
+def test_a_corpus_without_languages_keeps_its_documents(spark, docs, by_id):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert {r.doc_id for r in kept.collect()} == {i for i, t in by_id.items() if any(map(str.isalpha, t))}
+    assert kept.columns == unlabelled.columns
