@@ -123,19 +123,34 @@ def test_byte_bpe(docs, by_id, none):
     assert byte_bpe.encode(none, ranks).count() == 0
 
 
-def test_language_model_scores(docs, by_id, none):
+@pytest.mark.parametrize("chunk", [language_model.CHUNK, 500])
+def test_language_model_scores(spark, docs, by_id, none, monkeypatch, chunk):
+    monkeypatch.setattr(language_model, "CHUNK", chunk)
     assert language_model.score_texts(none).count() == 0
-    words = {i: re.findall(r"[^\W_]+", t.lower()) for i, t in by_id.items()}
+    # More distinct words than a table of fixed size would keep apart, and a few common ones.
+    many = {10_000 + i: " ".join(f"w{j} the" for j in range(i * 1000, i * 1000 + 1000)) for i in range(20)}
+    corpus = docs.select("doc_id", "text").unionByName(spark.createDataFrame(list(many.items()), "doc_id bigint, text string"))
+    words = {i: re.findall(r"[^\W_]+", t.lower()) for i, t in (by_id | many).items()}
     one, two = Counter(), Counter()
     for w in words.values():
         one.update(w)
         two.update(zip(w, w[1:], strict=False))
     total = sum(one.values())
-    for r in language_model.score_texts(docs).collect():
-        w = words[r.doc_id]
-        expected = sum(log(one[x] / total) for x in w[:1]) + sum(
-            log(two[a, b] / one[a]) for a, b in zip(w, w[1:], strict=False))
-        assert r.n_words == len(w) and r.log_score == pytest.approx(expected, abs=1e-3 * max(1, len(w)))
+
+    def check(scored, words):
+        got = {r.doc_id: r for r in scored.collect()}
+        assert set(got) == set(words)
+        for i, w in words.items():
+            expected = sum(log(max(1, one[x]) / total) for x in w[:1]) + sum(
+                log(two[a, b] / one[a]) if two[a, b] else log(0.4 * max(1, one[b]) / total) for a, b in zip(w, w[1:], strict=False))
+            assert got[i].n_words == len(w) and got[i].log_score == pytest.approx(expected, abs=1e-9 * max(1, len(w)))
+            assert got[i].mean_log_score == (pytest.approx(expected / len(w)) if w else None)
+
+    check(language_model.score_texts(corpus), words)
+    # Words and pairs that the corpus lacks.
+    new = {1: "amber the unheard", 2: "unheard amber", 3: "w5 the w6 w5", 4: None}
+    check(language_model.score_texts(spark.createDataFrame(list(new.items()), "doc_id bigint, text string"), corpus),
+          {i: (t or "").split() for i, t in new.items()})
 
 
 def test_url_filter(spark):
