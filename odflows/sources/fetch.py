@@ -6,14 +6,13 @@ rule would. Every response, good or bad, becomes one landed row. Ids are
 hashes of the run tag, region and page, so a retried task lands identical rows.
 The transport is injected: anything callable as `transport(state, page)`
 returning `(status, body)`, with `(None, None)` for a request that got no
-response. `fetch_crawls` can hand it another column than the region's name. Landing is done once: a run that finds its landing folder complete
-reads it back instead of requesting again.
+response. `fetch_crawls` can hand it another column than the region's name.
+Crawls are landed one by one: after a stop, only those without a landing are requested again.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -29,6 +28,7 @@ LANDED_SCHEMA = ("fetch_id bigint, crawl_id bigint, state string, page int, stat
                  "requested_at timestamp, received_at timestamp")
 
 Transport = Callable[[str, int], tuple]
+LANDING_TASKS = 10_000  # at most; with more crawls than tasks, a task lands several at once
 
 
 class HttpTransport:
@@ -52,11 +52,15 @@ class HttpTransport:
             return None, None
 
 
+def _no_number(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def _page_is_last(status, body) -> bool:
     if status is None or not 200 <= status <= 299:
         return True
     try:
-        doc = json.loads(body)
+        doc = json.loads(body, parse_constant=_no_number)  # NaN and Infinity are not JSON
     except (TypeError, ValueError):
         return True
     results = doc.get("results") if isinstance(doc, dict) else None
@@ -106,24 +110,25 @@ def fetch_crawls(crawls: DataFrame, transport: Callable, max_pages: int = 5, ask
                           "status", "body", "requested_at", "received_at")
 
 
-def land_job_pages(spark: SparkSession, fetched: DataFrame, path: str) -> DataFrame:
-    """Write fetched pages below `path` once; if they are already landed there, reuse them.
+def landed_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The pages landed below `path` so far."""
+    try:
+        return spark.read.schema(LANDED_SCHEMA).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], LANDED_SCHEMA)
 
-    Each attempt writes a folder of its own, and a marker names the one that was
-    completed. What a stopped attempt left behind is never read.
-    """
-    base, columns = path.rstrip("/"), [c.split()[0] for c in LANDED_SCHEMA.split(", ")]
 
-    def landed() -> DataFrame | None:
-        try:
-            attempt = spark.read.schema("attempt string").parquet(f"{base}/landed").agg(F.min("attempt")).first()[0]
-        except AnalysisException:
-            return None
-        return attempt and spark.read.schema(LANDED_SCHEMA).parquet(f"{base}/attempts/{attempt}").select(*columns)
-
-    if (pages := landed()) is None:
-        attempt = uuid.uuid4().hex
-        fetched.write.parquet(f"{base}/attempts/{attempt}")
-        spark.range(1).select(F.lit(attempt).alias("attempt")).write.mode("append").parquet(f"{base}/landed")
-        pages = landed()
-    return pages
+def land_crawls(crawls: DataFrame, fetch: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+    """Land the pages of every crawl (crawl_id) once below `path`; returns all that have landed.
+
+    `fetch` turns crawls into their pages, as `fetch_crawls` does. A task's crawls are landed as
+    soon as the task is done, whatever becomes of the rest of the job, so a call after a stop
+    requests only the crawls that are not there yet.
+    """
+    done = landed_pages(crawls.sparkSession, path).select("crawl_id").distinct()
+    missing = crawls.join(done, "crawl_id", "left_anti")
+    if count := missing.count():
+        (fetch(missing.repartition(min(count, LANDING_TASKS), "crawl_id")).write.mode("append")
+         # Each task's file moves to its place when the task commits, not when the job does.
+         .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path))
+    return landed_pages(crawls.sparkSession, path)

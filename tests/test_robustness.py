@@ -1,7 +1,11 @@
 """Inputs and interruptions that jobs must survive without losing or changing rows."""
 import math
+import os
+import time
 from collections import Counter, defaultdict
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from odflows.functions.csvtext import split_fields
@@ -34,10 +38,19 @@ def test_long_quoted_field(spark):
 
 
 def test_text_around_a_json_object_is_no_object(spark):
-    texts = ['{"a": 1}', ' {"a": {}} \n', '{"a": 1} x', '{"a": 1}, {"b": 2}', '[{"a": 1}]', '{"a": 1', "", None]
+    texts = ['{"a": 1}', ' {"a": {}} \n', '{"a": 1} x', '{"a": 1}, {"b": 2}', '[{"a": 1}]', '{"a": 1', "", None,
+             '{"a": [1]}][{"b": 2}', '{"a": 1}, 0][{}', '{"a": NaN}']
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
     assert [r[0] for r in df.orderBy("i").select(json_object(F.col("t")).isNotNull()).collect()] \
-        == [True, True, False, False, False, False, False, False]
+        == [True, True] + [False] * 9
+
+
+def test_the_last_of_repeated_names_counts(spark):
+    body = '{"results": [{"id": 1}], "results": [{"id": 2, "title": "a", "title": "b"}]}'
+    pages = spark.createDataFrame([(1, 1, "A", 1, 200, body)], "fetch_id bigint, crawl_id bigint, state string, page int, status int, "
+                                  "body string").withColumns({c: F.current_timestamp() for c in ("requested_at", "received_at")})
+    assert jp.page_cutoff(pages).first()["n_results"] == 1
+    assert [tuple(r) for r in jp.ingest_listings(pages).select("listing_id", "title").collect()] == [("2", "b")]
 
 
 def test_pages_that_arrive_late_for_an_old_month_are_ingested(spark, data_root, out_dir):
@@ -48,20 +61,32 @@ def test_pages_that_arrive_late_for_an_old_month_are_ingested(spark, data_root,
         assert rows(table, "fetch_id", "pos", "title") == rows(jp.ingest_listings(seen), "fetch_id", "pos", "title")
 
 
-def test_an_unfinished_landing_is_fetched_again(spark, out_dir):
-    calls = spark.sparkContext.accumulator(0)
+def test_only_crawls_that_have_not_landed_are_requested_again(spark, out_dir):
+    asked, broken = os.path.join(out_dir, "asked"), os.path.join(out_dir, "broken")
+    open(broken, "w").close()
 
     def transport(state, page):
-        calls.add(1)
-        return (200, '{"results": [{"id": "1"}]}') if page < 3 else (500, None)
-    regions = spark.createDataFrame([("Qal'Ruun",), ("B",)], "state string")  # made-up names
-    fetched = fetch.fetch_job_pages(regions, transport, "test")
-    fetched.limit(0).write.parquet(f"{out_dir}/attempts/stopped")
-    landed = fetch.land_job_pages(spark, fetched, out_dir)
-    assert sorted((r["state"], r["page"], r["status"]) for r in landed.collect()) == sorted(
-        (s, p, 200 if p < 3 else 500) for s in ("Qal'Ruun", "B") for p in (1, 2, 3))
-    before = calls.value
-    assert fetch.land_job_pages(spark, fetched, out_dir).count() == 6 and calls.value == before
+        if state == "r7" and os.path.exists(broken):
+            time.sleep(5)  # the other crawls land meanwhile
+            raise RuntimeError("the service went away")
+        with open(asked, "a") as log:
+            log.write(f"{state}\n")
+        return (200, '{"results": [{"id": "1"}]}') if page < 3 else (200, '{"results": [NaN]}')
+
+    crawls = spark.createDataFrame([(i, f"r{i}") for i in range(12)], "crawl_id bigint, state string")  # made-up names
+
+    def land():
+        return fetch.land_crawls(crawls, lambda missing: fetch.fetch_crawls(missing, transport), os.path.join(out_dir, "landed"))
+    with pytest.raises(PySparkException):
+        land()
+    landed = {r[0] for r in fetch.landed_pages(spark, os.path.join(out_dir, "landed")).select("state").distinct().collect()}
+    assert landed and "r7" not in landed
+    os.remove(broken)
+    os.rename(asked, asked + "-before")
+    assert sorted((r["state"], r["page"]) for r in land().collect()) == sorted((f"r{i}", p) for i in range(12) for p in (1, 2, 3))
+    assert set(open(asked).read().split()) == {f"r{i}" for i in range(12)} - landed
+    os.remove(asked)
+    assert land().count() == 36 and not os.path.exists(asked)
 
 
 def test_categories_equal_naive_bayes_over_all_of_them(spark):

@@ -1,8 +1,8 @@
-"""Round trips through the CSV, JSON and page writers, and the resumable refresh."""
+"""Round trips through the CSV, JSON and page writers."""
 
 import json
 import os
-from datetime import datetime, timezone
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from odflows.operators import flows as fl
 from odflows.operators import report as rp
 from odflows.plans import pipelines as pl
-from odflows.plans import refresh
 from odflows.sources import job_pages as jp
 from odflows.sources import sinks
 from odflows.sources.estimates import expand_counts
@@ -73,32 +72,3 @@ def test_expand_counts(spark):
     assert (first["title"], first["company"], first["salary_min"]) == ("Job 1", "Company 0", 300000.0)
     assert rows(out, "estimate_id", "i", "category") == rows(expand_counts(est.repartition(3)), "estimate_id", "i",
                                                             "category")
-
-
-def test_refresh_resumes_to_the_same_outputs(spark, data_root, out_dir):
-    d = f"{data_root}/sf0.001"
-    as_of = datetime(2026, 8, 22, 20, 46, tzinfo=timezone.utc)
-    tables = [spark.read.parquet(f"{d}/{t}.parquet") for t in ("job_pages", "census_lines", "dashboard_pages")]
-    whole = refresh.live_refresh(spark, *tables, os.path.join(out_dir, "a"), as_of)
-    refresh.live_refresh(spark, *tables, os.path.join(out_dir, "b"), as_of, until="flows")
-    snap_dir = os.path.join(out_dir, "b", "snapshots")
-    assert not os.path.exists(snap_dir) or not os.listdir(snap_dir)
-    resumed = refresh.live_refresh(spark, *tables, os.path.join(out_dir, "b"), as_of)
-    assert rows(resumed) == rows(whole)
-    assert refresh.current_snapshot(spark, os.path.join(out_dir, "b")).count() == 1
-
-    def run_dir(name):
-        return refresh.current_snapshot(spark, os.path.join(out_dir, name)).first()["run_dir"]
-
-    pages_a = spark.read.parquet(os.path.join(run_dir("a"), "published", "pages"))
-    pages_b = spark.read.parquet(os.path.join(run_dir("b"), "published", "pages"))
-    assert rows(pages_a) == rows(pages_b)
-
-
-def test_refresh_over_changed_inputs_gives_new_outputs(spark, data_root, out_dir):
-    as_of = datetime(2026, 8, 22, 20, 46, tzinfo=timezone.utc)
-    estimates = spark.read.parquet(f"{data_root}/sf0.001/opening_estimates.parquet")
-    for persons in (10, 99, 10):
-        routes = spark.createDataFrame([("A", "B", persons)], "origin string, destination string, persons bigint")
-        flows = refresh.offline_refresh(spark, estimates, routes, out_dir, as_of)
-        assert [r["migrants"] for r in flows.collect()] == [persons]
