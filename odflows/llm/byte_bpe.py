@@ -21,7 +21,6 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from odflows.sources.tables import read_table
 
@@ -35,7 +34,7 @@ LONG = 48            # longer words (in bytes) are merged with a heap, as foldin
 VOCABULARY = 500_000  # distinct words that a task remembers before it starts anew
 RANK_BITS = 20
 
-BLOCK_SCHEMA = "keys array<bigint>, sizes array<int>, codes array<int>, start int, words array<binary>, known array<array<int>>"
+BLOCK_SCHEMA = "keys array<bigint>, sizes array<int>, codes array<int>, start int, words array<array<int>>, known array<array<int>>"
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -79,29 +78,50 @@ class RankMap:
             for number, rank in members:
                 at = (number + shift) % self._size
                 free[at], table[at] = 0, number << RANK_BITS | rank
-        self._shifts, self._table, self._letters = (
-            F.from_json(F.lit(json.dumps(x)), "array<bigint>")
-            for x in (shifts, table, [ranks[bytes([i])] for i in range(256)]))
+        self._map = F.from_json(F.lit(json.dumps({"shifts": shifts, "ranks": table, "letters": [ranks[bytes([i])] for i in range(256)]})),
+                                "shifts array<bigint>, ranks array<bigint>, letters array<bigint>")
 
-    def merge(self, word: Column) -> Column:
-        """Token ids of a word: join the pair of neighbours with the lowest rank until no pair has one."""
-        def rank(pair: Column) -> Column:
-            """The rank of a pair, or a number above all ranks."""
-            at = (F.get(self._shifts, (pair % self._groups).cast("int")) + pair) % self._size
-            return F.get(self._table, at.cast("int")).bitwiseXOR(F.shiftleft(pair, RANK_BITS))
+    def merge(self, words: Column) -> Column:
+        """The token ids of each word; null words stay null. A word is an array of its bytes.
+
+        The map is bound to a name first: each mention of a literal is a copy of it in every task.
+        """
+        return _let(self._map, lambda known: F.transform(words, lambda word: F.when(word.isNotNull(), self._merge(word, known))))
+
+    def _merge(self, word: Column, known: Column) -> Column:
+        """Join the pair of neighbours with the lowest rank until no pair has one.
+
+        Each token is kept with the rank of the pair that it begins, the rank in the higher bits. A
+        merge only changes the ranks of the merged token and of the one before it.
+        """
+        none = 1 << RANK_BITS
+
+        def token(part: Column) -> Column:
+            return part.bitwiseAND(none - 1)
+
+        def with_rank(left: Column, right: Column) -> Column:
+            pair = left * self._n + right
+            at = (F.get(known["shifts"], (pair % self._groups).cast("int")) + pair) % self._size
+            rank = F.get(known["ranks"], at.cast("int")).bitwiseXOR(F.shiftleft(pair, RANK_BITS))
+            # The last token has no pair: its rank is null, which least() passes over.
+            return F.shiftleft(F.least(rank, F.lit(none)), RANK_BITS) + left
+
+        def joined(parts: Column, low: Column) -> Column:
+            new = F.shiftright(low, RANK_BITS)
+
+            def moved(at: Column) -> Column:  # the pair's place, from 0
+                return F.transform(F.slice(parts, F.lit(1), F.size(parts) - 1), lambda part, i: F.when(i < at - 1, part)
+                                   .when(i > at, F.get(parts, i + 1))
+                                   .when(i == at, with_rank(new, token(F.get(parts, i + 2))))
+                                   .otherwise(with_rank(token(part), new)))
+            return _let((F.array_position(parts, low) - 1).cast("int"), moved)
 
         def step(parts: Column, _: Column) -> Column:
-            pairs = F.transform(parts, lambda left, i: left * self._n + F.get(parts, i + 1))
-            return _let(F.transform(pairs, rank), lambda ranks: _let(
-                F.array_min(ranks), lambda low: F.when(low < 1 << RANK_BITS, _let(
-                    F.array_position(ranks, low).cast("int"), lambda at: F.concat(
-                        F.slice(parts, F.lit(1), at - 1), F.array(low), F.slice(parts, at + 2, F.size(parts)))))
-                .otherwise(parts)))
+            return _let(F.array_min(parts), lambda low: F.when(low < none << RANK_BITS, joined(parts, low)).otherwise(parts))
 
-        size = F.length(word)
-        letters = F.transform(F.sequence(F.lit(1), size), lambda i: F.get(
-            self._letters, F.conv(F.hex(F.substring(word, i, F.lit(1))), 16, 10).cast("int")))
-        return F.aggregate(F.sequence(F.lit(2), F.greatest(size, F.lit(2))), letters, step).cast("array<int>")
+        letters = F.transform(word, lambda byte: F.get(known["letters"], byte))
+        pairs = _let(letters, lambda ids: F.transform(ids, lambda x, i: with_rank(x, F.get(ids, i + 1))))
+        return F.transform(F.aggregate(word, pairs, step), lambda part: token(part).cast("int"))
 
 
 def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -143,7 +163,7 @@ def _words(ranks: dict[bytes, int]) -> Callable[[Iterator[pd.DataFrame]], Iterat
             new = [w.encode("utf-8", "replace") for w in islice(reversed(number), len(number) - start)][::-1]
             ids = [encoded(w) for w in new]
             return pd.DataFrame({"keys": [keys], "sizes": [sizes], "codes": [np.concatenate(codes)], "start": [start],
-                                 "words": [[w if x is None else None for w, x in zip(new, ids, strict=True)]],
+                                 "words": [[list(w) if x is None else None for w, x in zip(new, ids, strict=True)]],
                                  "known": [[x for x in ids if x is not None]]})
 
         for frame in frames:
@@ -184,19 +204,21 @@ def _texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 stop = counts.cumsum()
                 tokens = flat[np.arange(counts.sum()) + np.repeat(first[codes] - stop + counts, counts)]
                 cut = np.concatenate([[0], stop])[at - (at[0] - row.sizes[low])]
-                yield pd.DataFrame({"doc_id": keys, "token_ids": np.split(tokens, cut[:-1])})
+                ids = np.split(tokens, cut[:-1])
+                yield pd.DataFrame({"doc_id": keys, "token_ids": ids,
+                                    "ids_sha256": [hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids]})
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """The token ids of each text: rows of `doc_id` and `token_ids`, one per row of `docs` (doc_id, text).
+    """The token ids of each text: `doc_id`, `token_ids` and `ids_sha256`, one row per row of `docs` (doc_id, text).
 
-    Null and empty texts have no tokens. Special tokens are treated as ordinary text.
+    The digest is that of the ids as little-endian unsigned 32-bit numbers, to check stored ids with. Null and empty texts have no tokens. Special tokens are treated as ordinary text.
     """
     table = RankMap(ranks)
     return (docs.select("doc_id", "text").mapInPandas(_words(ranks), BLOCK_SCHEMA)
             .select("keys", "sizes", "codes", "start", "known",
-                    F.transform("words", lambda w: F.when(w.isNotNull(), table.merge(w))).alias("ids"))
-            .mapInPandas(_texts, "doc_id bigint, token_ids array<int>"))
+                    table.merge(F.col("words")).alias("ids"))
+            .mapInPandas(_texts, "doc_id bigint, token_ids array<int>, ids_sha256 string"))
 
 
 def decode(token_ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -208,16 +230,9 @@ def decode(token_ids: Column, ranks: dict[bytes, int]) -> Column:
     return F.unhex(F.array_join(F.transform(token_ids, lambda i: F.get(table, i)), ""))
 
 
-@F.pandas_udf(T.StringType())
-def ids_digest(token_ids: pd.Series) -> pd.Series:
-    """SHA-256 of ids as little-endian unsigned 32-bit numbers."""
-    return token_ids.map(lambda x: hashlib.sha256(np.asarray(x, dtype="<u4").tobytes()).hexdigest())
-
-
 def encode_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode every document; returns the number of tokens and digests of ids and decoded bytes."""
     ranks = read_ranks(ranks_path)
     tokens = encode(read_table(spark, data_dir, "documents"), ranks)
     return tokens.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
-                         ids_digest("token_ids").alias("ids_sha256"),
-                         F.sha2(decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
+                         "ids_sha256", F.sha2(decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
