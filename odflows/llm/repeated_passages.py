@@ -87,26 +87,26 @@ def _sort_groups(groups: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
 def _compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Mark suffixes that an earlier document has too (their bytes are then left out).
 
-    A batch is sorted by anchor. Its first and last anchor may go on in another batch, so
-    their suffixes are handed on as they are.
+    A batch is sorted by anchor. Its first and last anchor may go on in another batch, so of
+    their suffixes those without an earlier copy in the batch are handed on as they are.
     """
     for frame in frames:
-        edge = frame.anchor.isin([frame.anchor.iat[0], frame.anchor.iat[-1]])
-        yield frame[edge]
-        inner = frame[~edge]
-        if not len(inner):
-            continue
         # Of equal stretches of text, only those of the smallest document need a closer look.
-        alike = pd.factorize(inner.bytes)[0]
-        doc = inner.doc_id.to_numpy(dtype=np.int64)
+        alike = pd.factorize(frame.bytes)[0]
+        doc = frame.doc_id.to_numpy(dtype=np.int64)
         order = np.lexsort((doc, alike))
         leads = np.ones(len(order), dtype=bool)
         leads[1:] = alike[order][1:] != alike[order][:-1]
         lead = np.empty(len(order), dtype=np.int64)
         lead[order] = order[np.flatnonzero(leads)[leads.cumsum() - 1]]
         copy = doc > doc[lead]
-        found = [inner[copy][["anchor", "doc_id", "at", "count"]]]
-        own = inner[~copy]
+        edge = frame.anchor.isin([frame.anchor.iat[0], frame.anchor.iat[-1]])
+        found = [frame[copy][["anchor", "doc_id", "at", "count"]]]
+        yield frame[edge & ~copy]
+        own = frame[~edge & ~copy]
+        if not len(own):
+            yield found[0].assign(bytes=None)
+            continue
         data = np.frombuffer(b"".join(own.bytes), np.uint8)
         count = own["count"].to_numpy(dtype=np.int64)
         row = np.repeat(np.arange(len(own)), count)

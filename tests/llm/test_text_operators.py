@@ -78,6 +78,29 @@ def test_repeated_passages(docs, by_id, none):
         assert got[i] == np.frombuffer(data, np.uint8)[~gone].tobytes()
 
 
+def test_repeats_of_a_common_line_and_of_a_very_long_text(spark):
+    # A line on every document, in small batches, so that its suffixes lie on many boundaries; and a text of two slices.
+    line, long = prose(70, 30), prose(71, 200_000)
+    assert len(long) > repeated_passages.SLICE + 100_000
+    texts = [f"{prose(100 + i, 3)} {line} {prose(300 + i, 2)}" for i in range(200)] + [long, "x" + long[repeated_passages.SLICE - 900:repeated_passages.SLICE + 900] + line]
+    corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        spans = {r.doc_id: r.spans for r in repeated_passages.repeated_spans(corpus).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    seen = set()
+    for i, text in enumerate(texts):
+        own = [text[k:k + 50] for k in range(len(text) - 49)]
+        want, got = np.zeros(len(text), bool), np.zeros(len(text), bool)
+        for k, s in enumerate(own):
+            want[k:k + 50] |= s in seen
+        for s in spans.get(i, []):
+            got[s.start:s.stop] = True
+        seen.update(own)
+        assert (want == got).all()
+
+
 def test_near_duplicate_groups(docs, by_id, none):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
     rows = near_duplicates.near_duplicate_groups(docs).collect()
