@@ -212,12 +212,12 @@ def _texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """The token ids of each text: `doc_id`, `token_ids` and `ids_sha256`, one row per row of `docs` (doc_id, text).
 
-    The digest is that of the ids as little-endian unsigned 32-bit numbers, to check stored ids with. Null and empty texts have no tokens. Special tokens are treated as ordinary text.
+    The digest is that of the ids as little-endian unsigned 32-bit numbers, to check stored ids with.
+    Null and empty texts have no tokens. Special tokens are treated as ordinary text.
     """
     table = RankMap(ranks)
     return (docs.select("doc_id", "text").mapInPandas(_words(ranks), BLOCK_SCHEMA)
-            .select("keys", "sizes", "codes", "start", "known",
-                    table.merge(F.col("words")).alias("ids"))
+            .select("keys", "sizes", "codes", "start", "known", table.merge(F.col("words")).alias("ids"))
             .mapInPandas(_texts, "doc_id bigint, token_ids array<int>, ids_sha256 string"))
 
 
