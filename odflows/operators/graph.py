@@ -8,8 +8,6 @@ depend on executors that may be lost.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,81 +22,42 @@ def _edges(routes: DataFrame) -> DataFrame:
         .select(F.col("origin").alias("src"), F.col("destination").alias("dst"), "migrants")
 
 
-# Repeated squaring is used while the dense square matrix stays below this many entries.
-SQUARING_MAX_ENTRIES = 4_000_000
-
-
-def _matmul(a: DataFrame, b: DataFrame) -> DataFrame:
-    """(a b)[i, k] = sum_j a[i, j] b[j, k], for matrices stored as (i, j, w)."""
-    return (a.join(b.select(F.col("i").alias("j"), F.col("j").alias("k"), F.col("w").alias("w2")), "j")
-            .groupBy("i", "k").agg(F.sum(F.col("w") * F.col("w2")).alias("w"))
-            .select("i", F.col("k").alias("j"), "w"))
-
-
-def _matvec(a: DataFrame, y: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(a y)[i] for every node, 0.0 where row i of a is empty."""
-    prod = (a.join(y.select(F.col("state").alias("j"), "y"), "j")
-            .groupBy("i").agg(F.sum(F.col("w") * F.col("y")).alias("v")))
-    return nodes.join(prod.withColumnRenamed("i", "state"), "state", "left") \
-        .select("state", F.coalesce("v", F.lit(0.0)).alias("v"))
-
-
-def flow_pagerank(routes: DataFrame, damping: float = DAMPING, tol: float = 1e-10,
-                  max_iter: int = 5_000, check_every: int = 10) -> DataFrame:
+def flow_pagerank(routes: DataFrame, damping: float = DAMPING, tol: float = 1e-9,
+                  max_iter: int = 5_000, check_every: int = 12) -> DataFrame:
     """Stationary scores of a walk that follows flows with probability `damping`.
 
     From u the walk moves to v with probability damping * m(u, v) / out(u) and
     otherwise jumps to a uniform node; a node without outflow always jumps. The
-    jump mass is the same for every node, so the scores are proportional to
-    y = sum_k S^k 1 with S = damping * P^T, normalised to sum to one.
+    jump mass is the same for every node, so the scores are proportional to the
+    y that solves y = 1 + S y with S = damping * P^T, normalised to sum to one.
 
-    For a region graph of moderate size the series is summed exactly by
-    doubling: with A = S^(2^j) and c = sum_{k < 2^j} S^k 1, one step gives
-    c + A c and A A, until the terms left out are below `tol` (eight steps at the usual damping).
-    Larger graphs iterate y <- 1 + S y until the relative change is below `tol`; if `max_iter`
-    steps don't reach it, an error is raised.
+    Each step is one join with the edges and one sum by node, whatever the size of the
+    graph. As no entry of S is negative, a last step that changes no y by more than
+    `tol` leaves every y within a relative error of `tol`. If `max_iter` steps don't get
+    there, an error is raised.
     """
-    spark = routes.sparkSession
-    shared_dir(spark)
-    edges = _edges(routes)
-    out = edges.groupBy("src").agg(F.sum("migrants").alias("out"))
-    # S[v, u] = damping * m(u, v) / out(u), stored as (i = v, j = u, w).
-    s_mat = (edges.groupBy("src", "dst").agg(F.sum("migrants").alias("m")).join(out, "src")
-             .select(F.col("dst").alias("i"), F.col("src").alias("j"),
-                     (F.lit(damping) * F.col("m") / F.col("out")).alias("w"))
-             )
-    s_mat = materialize(s_mat, "rank-matrix")
-    nodes = materialize(edges.select(F.col("src").alias("state")).union(edges.select(F.col("dst").alias("state")))
-                        .distinct(), "rank-nodes")
-    n = nodes.count()
-    if n * n <= SQUARING_MAX_ENTRIES:
-        squarings = max(1, math.ceil(math.log2(math.log(tol * (1 - damping)) / math.log(damping))))
-        a, c = s_mat, nodes.withColumn("y", F.lit(1.0))
-        for step in range(squarings):
-            ac = _matvec(a, c, nodes)
-            c = c.join(ac, "state").select("state", (F.col("y") + F.col("v")).alias("y"))
-            a = _matmul(a, a)
-            # Each step doubles the plan, so it is cut every second step.
-            if step % 2 == 1 or step == squarings - 1:
-                c = materialize(c, "rank-sum")
-                if step < squarings - 1:
-                    a = materialize(a, "rank-power")
-        y = c
+    shared_dir(routes.sparkSession)
+    edges = materialize(_edges(routes).groupBy("src", "dst").agg(F.sum("migrants").alias("m")), "rank-edges")
+    out = edges.groupBy("src").agg(F.sum("m").alias("out"))
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("state")).distinct()
+    # Every node also has an edge of no weight to itself, so that each step keeps all nodes.
+    steps = materialize(edges.join(out, "src").select("src", "dst", (F.lit(damping) * F.col("m") / F.col("out")).alias("w"))
+                        .unionByName(nodes.select(F.col("state").alias("src"), F.col("state").alias("dst"),
+                                                  F.lit(0.0).alias("w"))), "rank-steps")
+    y = nodes.select("state", F.lit(1.0).alias("y"), F.lit(1.0).alias("old"))
+    for _ in range(0, max_iter, check_every):
+        for _ in range(check_every):
+            came = F.max(F.when(F.col("src") == F.col("dst"), F.col("y")))
+            y = (steps.join(y.select(F.col("state").alias("src"), "y"), "src").groupBy("dst")
+                 .agg((F.lit(1.0) + F.sum(F.col("w") * F.col("y"))).alias("new"), came.alias("old"))
+                 .select(F.col("dst").alias("state"), F.col("new").alias("y"), "old"))
+        # The plan is cut here, and the stored scores survive the loss of an executor.
+        y = materialize(y, "rank-scores")
+        change = y.agg(F.max(F.abs(F.col("y") - F.col("old")))).first()[0]
+        if change is None or change <= tol:
+            break
     else:
-        y = nodes.withColumn("y", F.lit(1.0))
-        for i in range(max_iter):
-            new_y = _matvec(s_mat, y, nodes).select("state", (F.lit(1.0) + F.col("v")).alias("y"))
-            if (i + 1) % check_every == 0:
-                new_y = materialize(new_y, "rank-iterate")
-                delta = (new_y.join(y.withColumnRenamed("y", "old"), "state")
-                         .agg(F.max(F.abs(F.col("y") - F.col("old")) / F.col("y")).alias("d")).first()["d"])
-                y = new_y
-                if delta is None or delta < tol:
-                    break
-            else:
-                y = new_y
-        else:
-            raise RuntimeError(f"the scores did not settle within {max_iter} steps")
+        raise RuntimeError(f"the scores did not settle within {max_iter} steps")
     total = y.agg(F.sum("y").alias("t"))
     # A one-row total.
     scores = y.crossJoin(F.broadcast(total)).select("state", (F.col("y") / F.col("t")).alias("score"))

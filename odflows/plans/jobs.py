@@ -28,7 +28,7 @@ from odflows.sources import job_pages as jp
 from odflows.sources.estimates import expand_counts, latest_estimates
 from odflows.sources.fallback import choose_migration
 from odflows.sources.reports import latest_report, report_audit, report_scan
-from odflows.sources.tables import read_table
+from odflows.sources.tables import materialize, read_table
 
 
 def _lines(spark, d):
@@ -218,7 +218,9 @@ def route_volume_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_from_title_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_from_title(_listings(spark, data_dir))
+    columns = ["fetch_id", "pos", "listing_id", "state", "title", "company", "category"]
+    # Training and prediction read the listings several times.
+    return category_from_title(materialize(_listings(spark, data_dir).select(*columns), "category-listings"))
 
 
 # Estimates ------------------------------------------------------------------------------------
@@ -282,9 +284,10 @@ def gravity_model_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flows_and_listings(spark, d):
-    """Listings built once and shared, so every consumer reuses the same exchanges."""
-    listings = _listings(spark, d)
-    return fl.flow_table(_routes(spark, d), fl.openings_by_state(listings)), listings
+    """Flows, and the listings' columns that a report counts: stored once, as several counts read them."""
+    listings = materialize(_listings(spark, d).select("state", "title", "category"), "report-listings")
+    flows = fl.flow_table(_routes(spark, d), fl.openings_by_state(listings))
+    return materialize(flows, "report-flows"), listings
 
 
 def summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,12 @@ from pyspark.sql import types as T
 from odflows.functions.clock import as_of_literal, local_date, stamp_text
 from odflows.operators import flows as fl
 from odflows.operators import listings as ls
-from odflows.operators import report as rp
-from odflows.plans.jobs import publish_pages
+from odflows.plans.jobs import nested_report, publish_pages
 from odflows.sources import census as cs
 from odflows.sources import job_pages as jp
 from odflows.sources import sinks
 from odflows.sources.reports import report_quarantine, report_scan
-from odflows.sources.tables import fresh_dir, read_table, table_path
+from odflows.sources.tables import fresh_dir, materialize, read_table, table_path
 
 LISTING_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()), T.StructField("pos", T.IntegerType()),
@@ -53,8 +52,11 @@ def _join(*parts: str) -> str:
 def write_migration(lines: DataFrame, out_dir: str, reasons: list[str] | None = None) -> DataFrame:
     """Load the census: quarantine rejected lines, write the migration table, return it."""
     spark = lines.sparkSession
-    cs.census_reject_lines(lines).write.mode("overwrite").parquet(_join(out_dir, "quarantine", "census_lines"))
-    cs.load_work_migration(lines, reasons).write.mode("overwrite").parquet(_join(out_dir, "migration"))
+    # Lines are parsed once, into a folder of their own, and both tables are taken from there.
+    parsed = _join(fresh_dir(spark, "census-parsed"), "lines")
+    cs.store_lines(cs.parse_lines(lines, materialize(cs.header_positions(lines), "census-headers")), parsed, reasons)
+    cs.stored_rejects(spark, parsed).write.mode("overwrite").parquet(_join(out_dir, "quarantine", "census_lines"))
+    cs.stored_migration(spark, parsed).write.mode("overwrite").parquet(_join(out_dir, "migration"))
     return spark.read.parquet(_join(out_dir, "migration"))
 
 
@@ -62,8 +64,10 @@ def write_listings(job_pages: DataFrame, out_dir: str, max_pages: int = jp.DEFAU
                    csv: bool = True) -> DataFrame:
     """Ingest listings: quarantine bad pages, write the listings table and its CSV, return it."""
     spark = job_pages.sparkSession
-    jp.bad_page_quarantine(job_pages).write.mode("overwrite").parquet(_join(out_dir, "quarantine", "job_pages"))
-    jp.ingest_listings_detailed(job_pages, max_pages).write.mode("overwrite").parquet(_join(out_dir, "listings"))
+    parsed = jp.parse_pages(job_pages, _join(fresh_dir(spark, "pages-parsed"), "pages"))
+    jp.bad_pages(jp.parsed_verdicts(parsed, max_pages)).write.mode("overwrite") \
+        .parquet(_join(out_dir, "quarantine", "job_pages"))
+    jp.parsed_listings(parsed, max_pages).write.mode("overwrite").parquet(_join(out_dir, "listings"))
     stored = spark.read.parquet(_join(out_dir, "listings"))
     if csv:
         sinks.write_csv(stored.select(*jp.LISTING_COLUMNS), _join(out_dir, "listings_csv"))
@@ -97,6 +101,15 @@ def write_report(report: DataFrame, path: str, sections: bool = False) -> DataFr
     return sinks.read_json_document(report.sparkSession, _join(path, "report.json"), report.schema)
 
 
+def write_report_lists(flows: DataFrame, listings: DataFrame, path: str) -> None:
+    """The report's two lists as tables in rank order (`pos` from 0), written in parallel from the ranked rows."""
+    lists = {"migration_flows": fl.rank_routes(flows),
+             "job_openings_by_state": fl.rank_state_categories(fl.openings_by_state_category(listings))}
+    for name, ranked in lists.items():
+        (ranked.select((F.col("rank") - 1).cast("int").alias("pos"), *[c for c in ranked.columns if c != "rank"])
+         .write.mode("overwrite").parquet(_join(path, name)))
+
+
 def write_published_pages(published: DataFrame, out_dir: str, input_path: str | None = None) -> DataFrame:
     """Persist pages with their stamp to a new location, plus the stamp text; read back."""
     spark = published.sparkSession
@@ -154,11 +167,7 @@ def listings_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_json_sink(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
-    listings = jp.ingest_listings(read_table(spark, data_dir, "job_pages", spread=True))
-    routes = fl.route_totals(cs.load_work_migration(read_table(spark, data_dir, "census_lines", spread=True)))
-    flows = fl.flow_table(routes, fl.openings_by_state(listings))
-    report = rp.nested_report(flows, listings, fl.openings_by_state_category(listings), as_of)
-    return write_report(report, fresh_dir(spark, "report-json"))
+    return write_report(nested_report(spark, data_dir, as_of), fresh_dir(spark, "report-json"))
 
 
 def publish(spark: SparkSession, report_docs: DataFrame, pages: DataFrame, out_dir: str,

@@ -134,7 +134,8 @@ def _report_schema(spark: SparkSession):
 def _report(run: _Run, as_of: datetime) -> None:
     listings = run.read("listings")
     report = rp.nested_report(run.read("flows"), listings, fl.openings_by_state_category(listings), as_of)
-    pl.write_report(report, run.path("report"), sections=True)
+    pl.write_report(report, run.path("report"))
+    pl.write_report_lists(run.read("flows"), listings, run.path("report/sections"))
 
 
 def _publish(run: _Run, dashboard_pages: DataFrame | None, as_of: datetime, pages_input: str | None) -> None:

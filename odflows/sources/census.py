@@ -10,7 +10,7 @@ sort-merge join when it is not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflows.functions.csvtext import is_decimal, missing_to_null, normalize_name, split_fields
@@ -22,6 +22,10 @@ PERSONS = "persons"
 REASON = "reason_for_migration"
 REQUIRED = sorted([ORIGIN, DESTINATION, PERSONS])
 
+# Fields that are read, with their normalised header names.
+FIELDS = {"origin": ORIGIN, "destination": DESTINATION, "reason": REASON, "persons": PERSONS,
+          "males": "males", "females": "females"}
+
 # Reasons that count as work-related moves, compared after lower-casing, untrimmed.
 WORK_REASONS = ["work/employment", "business", "employment", "work"]
 
@@ -55,23 +59,30 @@ def file_headers(lines: DataFrame, every_file: bool = True) -> DataFrame:
             .drop("header_line"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def header_positions(lines: DataFrame) -> DataFrame:
+    """One row per file with a header: whether it is accepted, and where the columns that are read stand (0: absent)."""
+    return file_headers(lines, every_file=False).select(
+        "source_file", F.size("header").alias("width"), "accepted", "has_reason",
+        *[F.coalesce(F.array_position("header", n), F.lit(0)).cast("int").alias(f"at_{k}")
+          for k, n in FIELDS.items()])
+
+
+def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every data line of every file, parsed with its file's header.
 
+    `headers` are the stored `header_positions` of the lines. Their size is known before the join
+    is planned, so a small table is broadcast without moving any line; by default they are worked
+    out as part of the query.
+
     `status` is null for a loadable line and otherwise the first reason that
     applies: 'file_rejected', 'field_count' or 'not_numeric'. Lines that are
     empty, or the header itself, are not data lines and are left out.
     """
-    names = {"origin": ORIGIN, "destination": DESTINATION, "reason": REASON, "persons": PERSONS,
-             "males": "males", "females": "females"}
     # Column positions are looked up once per file, in the header table (one row per file). The join
-    # is left to adaptive execution: the header table's size is known once it is built, so it is
+    # is left to Spark: the header table's size is known once it is built, so it is
     # broadcast when small, and otherwise joined with skew splitting, so a file holding most lines
     # never lands in one task.
-    headers = file_headers(lines, every_file=False).select(
-        "source_file", F.size("header").alias("width"), "accepted", "has_reason",
-        *[F.coalesce(F.array_position("header", n), F.lit(0)).cast("int").alias(f"at_{k}")
-          for k, n in names.items()])
+    headers = header_positions(lines) if headers is None else headers
     data = lines.filter((F.col("line_no") != 1) & (F.col("line") != ""))
     joined = (data.join(headers, "source_file", "left")
               .withColumn("accepted", F.coalesce("accepted", F.lit(False)))
@@ -82,7 +93,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         pos = F.col(f"at_{k}")
         return F.when(pos > 0, missing_to_null(F.try_element_at(F.col("fields"), pos)))
 
-    texts = {k: field(k) for k in names}
+    texts = {k: field(k) for k in FIELDS}
     numeric_ok = F.lit(True)
     for k in ("persons", "males", "females"):
         numeric_ok = numeric_ok & (texts[k].isNull() | is_decimal(texts[k]))
@@ -91,7 +102,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
               .when(~numeric_ok, "not_numeric"))
     parsed = with_computed(
         split.select("line_id", "source_file", "line_no", "line", "accepted", "has_reason", "fields",
-                     *[f"at_{k}" for k in names], "width"),
+                     *[f"at_{k}" for k in FIELDS], "width"),
         status=status, origin=texts["origin"], destination=texts["destination"], reason=texts["reason"],
         persons=texts["persons"].try_cast("double"), males=texts["males"].try_cast("double"),
         females=texts["females"].try_cast("double"))
@@ -111,16 +122,21 @@ def census_reject_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", "source_file", "line_no", "line", F.col("status").alias("reason")))
 
 
-def work_filter(parsed: DataFrame, reasons: list[str] | None = None) -> DataFrame:
-    """Keep work-related moves of loadable lines.
+def is_work(reasons: list[str] | None = None) -> F.Column:
+    """Whether a parsed line is a loadable, work-related move.
 
     In files with a reason column the lower-cased (untrimmed) reason must be one
     of `reasons`; a null reason is dropped. Files without that exact column keep
     every row.
     """
     reasons = WORK_REASONS if reasons is None else reasons
-    keep = ~F.col("has_reason") | F.coalesce(F.lower(F.col("reason")).isin(reasons), F.lit(False))
-    return parsed.filter(F.col("status").isNull() & keep)
+    named = F.coalesce(F.lower(F.col("reason")).isin(reasons), F.lit(False))
+    return F.col("status").isNull() & (~F.col("has_reason") | named)
+
+
+def work_filter(parsed: DataFrame, reasons: list[str] | None = None) -> DataFrame:
+    """Keep work-related moves of loadable lines."""
+    return parsed.filter(is_work(reasons))
 
 
 def load_work_migration(lines: DataFrame, reasons: list[str] | None = None) -> DataFrame:
@@ -128,6 +144,37 @@ def load_work_migration(lines: DataFrame, reasons: list[str] | None = None) -> D
     return work_filter(parse_lines(lines), reasons).select(*MIGRATION_COLUMNS)
 
 
+REJECT_COLUMNS = ["line_id", "source_file", "line_no", "line", "reason"]
+
+
+def store_lines(parsed: DataFrame, path: str, reasons: list[str] | None = None) -> None:
+    """Write parsed lines below `path` in one pass: work moves to `outcome=loaded`, bad lines to `outcome=rejected`.
+
+    Loadable lines that are no work moves are left out.
+    """
+    rejected = F.col("status").isNotNull()
+    (parsed.select("line_id", "source_file", "line_no", F.when(rejected, F.col("line")).alias("line"), "status",
+                   "origin", "destination", "reason", "persons", "males", "females",
+                   F.when(rejected, "rejected").when(is_work(reasons), "loaded").alias("outcome"))
+     .where("outcome is not null").write.mode("overwrite").partitionBy("outcome").parquet(path))
+
+
+def _stored_lines(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    schema = ("line_id bigint, source_file string, line_no int, line string, status string, origin string, "
+              "destination string, reason string, persons double, males double, females double, outcome string")
+    return spark.read.schema(schema).parquet(path).where(F.col("outcome") == outcome)
+
+
+def stored_migration(spark: SparkSession, path: str) -> DataFrame:
+    """The migration rows that `store_lines` left at `path`."""
+    return _stored_lines(spark, path, "loaded").select(*MIGRATION_COLUMNS)
+
+
+def stored_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines that `store_lines` left at `path`."""
+    return _stored_lines(spark, path, "rejected").select(*REJECT_COLUMNS[:-1], F.col("status").alias("reason"))
+
+
 def census_file_validation(lines: DataFrame, reasons: list[str] | None = None) -> DataFrame:
     """Per file: normalised header, missing and repeated names, and line counts."""
     reasons = WORK_REASONS if reasons is None else reasons

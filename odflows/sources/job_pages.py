@@ -43,14 +43,17 @@ def page_summaries(job_pages: DataFrame) -> DataFrame:
     doc = with_computed(job_pages.select(*PAGE_COLUMNS, "body"), doc=_parsed(F.col("body")))
     res = with_computed(doc.select(*PAGE_COLUMNS, "doc"), unparsable=F.col("doc").isNull(),
                         n=F.size(_results())).drop("doc")
+    return res.select(*PAGE_COLUMNS, *_verdict())
+
+
+def _verdict() -> list[F.Column]:
+    """`n_results` and `reason` of a page with status, `unparsable` and its number `n` of results."""
     reason = (F.when(F.col("status").isNull(), "request_error")
               .when((F.col("status") < 200) | (F.col("status") > 299), "http_error")
               .when(F.col("unparsable"), "unparsable")
               .when(F.col("n").isNull() | (F.col("n") < 0), "no_results")
               .when(F.col("n") == 0, "empty"))
-    return res.select(*PAGE_COLUMNS,
-                      F.when(F.col("n") >= 0, F.col("n")).cast("int").alias("n_results"),
-                      reason.alias("reason"))
+    return [F.when(F.col("n") >= 0, F.col("n")).cast("int").alias("n_results"), reason.alias("reason")]
 
 
 def distinct_pages(job_pages: DataFrame) -> DataFrame:
@@ -81,7 +84,12 @@ def page_cutoff(job_pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> Dat
 
 def bad_page_quarantine(job_pages: DataFrame) -> DataFrame:
     """Every landed page the paging rule treats as bad, with its reason."""
-    return (distinct_pages(job_pages).filter(F.col("reason").isNotNull())
+    return bad_pages(distinct_pages(job_pages))
+
+
+def bad_pages(pages: DataFrame) -> DataFrame:
+    """The bad ones of de-duplicated page summaries."""
+    return (pages.filter(F.col("reason").isNotNull())
             .select("fetch_id", "crawl_id", "state", "page", "status", "requested_at", "reason"))
 
 
@@ -98,6 +106,19 @@ def _number(path: str) -> F.Column:
                   f"ELSE try_variant_get(e, '{path}', 'double') END")
 
 
+def _members() -> list[F.Column]:
+    """The members of a listing, read from the element `e` of its page's results."""
+    return [F.expr("try_variant_get(e, '$.id', 'string')").alias("listing_id"),
+            _text("$.title", "").alias("title"),
+            _text("$.company.display_name", "").alias("company"),
+            _text("$.location.display_name", "").alias("location"),
+            _text("$.category.label", "Other").alias("category"),
+            _number("$.salary_min").alias("salary_min"),
+            _number("$.salary_max").alias("salary_max"),
+            _text("$.created", "").alias("created"),
+            _text("$.redirect_url", "").alias("url")]
+
+
 def flatten_listings(job_pages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of `results` of every page whose body is a JSON object.
 
@@ -109,19 +130,8 @@ def flatten_listings(job_pages: DataFrame, extra: tuple[str, ...] = ()) -> DataF
     keep = ["fetch_id", "crawl_id", "state", *extra]
     exploded = (job_pages.select(*keep, _parsed(F.col("body")).alias("doc"))
                 .select(*keep, F.posexplode(_results()).alias("pos", "e")))
-    # The member look-ups below read from the exploded element, one parse per body.
-    flat = exploded.select(
-        "fetch_id", F.col("pos").cast("int").alias("pos"), "crawl_id", "state",
-        F.expr("try_variant_get(e, '$.id', 'string')").alias("listing_id"),
-        _text("$.title", "").alias("title"),
-        _text("$.company.display_name", "").alias("company"),
-        _text("$.location.display_name", "").alias("location"),
-        _text("$.category.label", "Other").alias("category"),
-        _number("$.salary_min").alias("salary_min"),
-        _number("$.salary_max").alias("salary_max"),
-        _text("$.created", "").alias("created"),
-        _text("$.redirect_url", "").alias("url"),
-        *extra)
+    # The member look-ups read from the exploded element, one parse per body.
+    flat = exploded.select("fetch_id", F.col("pos").cast("int").alias("pos"), "crawl_id", "state", *_members(), *extra)
     return flat.dropDuplicates(["fetch_id", "pos"])
 
 
@@ -153,16 +163,7 @@ def ingest_listings_detailed(job_pages: DataFrame, max_pages: int = DEFAULT_MAX_
     bad = (F.col("status").isNull() | (F.col("status") < 200) | (F.col("status") > 299) | F.col("unparsable")
            | F.col("results").isNull() | (n <= 0))
     rows = (res.select(*meta, bad.alias("bad"), F.posexplode_outer("results").alias("pos", "e"))
-            .select(*[c for c in meta if c != "status"], "bad", F.col("pos").cast("int").alias("pos"),
-                    F.expr("try_variant_get(e, '$.id', 'string')").alias("listing_id"),
-                    _text("$.title", "").alias("title"),
-                    _text("$.company.display_name", "").alias("company"),
-                    _text("$.location.display_name", "").alias("location"),
-                    _text("$.category.label", "Other").alias("category"),
-                    _number("$.salary_min").alias("salary_min"),
-                    _number("$.salary_max").alias("salary_max"),
-                    _text("$.created", "").alias("created"),
-                    _text("$.redirect_url", "").alias("url")))
+            .select(*[c for c in meta if c != "status"], "bad", F.col("pos").cast("int").alias("pos"), *_members()))
     # Redelivered copies collapse map-side (partial aggregation) before any exchange, so even a page
     # landed millions of times sends few rows to one task; the window then shuffles unique rows by crawl.
     unique = rows.dropDuplicates(["crawl_id", "fetch_id", "pos"])
@@ -180,6 +181,46 @@ def ingest_listings(job_pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) ->
     return ingest_listings_detailed(job_pages, max_pages).select(*LISTING_COLUMNS)
 
 
+def parse_pages(job_pages: DataFrame, path: str) -> DataFrame:
+    """Parse every landed page once and store the result at `path`, without an exchange.
+
+    One row per listing, or one without `pos` for a page that has none. Each row carries its
+    page's columns and verdict, which a columnar file hardly notices, and `copy`, the number of
+    the landed row: redelivered copies of a page differ in it alone. `parsed_verdicts` and
+    `parsed_listings` read the stored table.
+    """
+    doc = with_computed(job_pages.select(*PAGE_COLUMNS, "body", F.monotonically_increasing_id().alias("copy")),
+                        doc=_parsed(F.col("body")))
+    res = with_computed(doc.select(*PAGE_COLUMNS, "copy", "doc"), results=_results(), unparsable=F.col("doc").isNull())
+    (res.withColumn("n", F.size("results"))
+     .select("copy", *PAGE_COLUMNS, *_verdict(), F.posexplode_outer("results").alias("pos", "e"))
+     .select("copy", *PAGE_COLUMNS, "n_results", "reason", F.col("pos").cast("int").alias("pos"), *_members())
+     .write.mode("overwrite").parquet(path))
+    return job_pages.sparkSession.read.parquet(path)
+
+
+def parsed_verdicts(parsed: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+    """One row per page with its verdict and whether it is kept; `copy` is the landed row that counts.
+
+    Reads the narrow page columns only.
+    """
+    page = F.struct("copy", *[c for c in PAGE_COLUMNS if c != "fetch_id"], "n_results", "reason")
+    pages = (parsed.where("pos is null or pos = 0").groupBy("fetch_id").agg(F.min(page).alias("page"))
+             .select("fetch_id", "page.*"))
+    return with_crawl_stop(pages, max_pages)
+
+
+def parsed_listings(parsed: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+    """Listings of the kept pages, as `ingest_listings_detailed` gives them.
+
+    The verdict comes first, from page columns alone. The listings then meet the numbers of the
+    kept landed rows: where these are few they are broadcast and no listing moves, else each moves once.
+    """
+    kept = parsed_verdicts(parsed, max_pages).where("kept").select("copy")
+    return (parsed.where("pos is not null").join(kept, "copy", "left_semi")
+            .select(*LISTING_COLUMNS, "page", "requested_at"))
+
+
 def page_fetch_health(job_pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
     """Per requested region: requests, crawls, failures by kind, kept pages and lateness."""
     pages = with_crawl_stop(distinct_pages(job_pages), max_pages)

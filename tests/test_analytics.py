@@ -145,8 +145,16 @@ def test_upsert_is_order_free_and_idempotent(spark):
     assert {r["listing_id"]: r["title"] for r in ls.current_listings_view(a).collect()} == {"L1": "new", "L2": "only"}
 
 
-def test_pagerank_iteration_path_agrees(spark, monkeypatch):
-    squared = {r["state"]: r["score"] for r in graph.flow_pagerank(routes_df(spark)).collect()}
-    monkeypatch.setattr(graph, "SQUARING_MAX_ENTRIES", 0)
-    iterated = {r["state"]: r["score"] for r in graph.flow_pagerank(routes_df(spark)).collect()}
-    assert squared == pytest.approx(iterated, rel=1e-8)
+def test_pagerank_of_a_long_ring_with_a_hub(spark):
+    """Every node of a ring also sends to one hub, so the scores are known in closed form."""
+    n = 3000
+    ring = spark.range(n).select(F.col("id").cast("string").alias("origin"),
+                                 ((F.col("id") + 1) % n).cast("string").alias("destination"), F.lit(1.0).alias("migrants"))
+    hub = ring.select("origin", F.lit("hub").alias("destination"), F.lit(3.0).alias("migrants"))
+    got = {r["state"]: r["score"] for r in graph.flow_pagerank(ring.union(hub)).collect()}
+    # A ring node gets a quarter of its predecessor's damped score, the hub three quarters of everyone's.
+    node = 1 / (1 - 0.85 / 4)
+    top = 1 + 0.85 * 0.75 * n * node
+    total = n * node + top
+    assert len(got) == n + 1 and got.pop("hub") == pytest.approx(top / total, rel=1e-8)
+    assert max(abs(x * total / node - 1) for x in got.values()) < 1e-8

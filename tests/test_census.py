@@ -98,3 +98,11 @@ def test_missing_tokens_are_exact(spark):
                        "None,<NA>,#N/A", "na,-,12.5", " NA,B,+3"]}
     got = rows(cs.census_scan(lines_df(spark, files)), "origin", "destination", "persons")
     assert got == srt([(None, None, None), ("na", "-", 12.5), (" NA", "B", 3.0)])
+
+
+def test_stored_lines_give_the_same_rows_and_rejects(spark, out_dir):
+    lines = lines_df(spark, FILES)
+    for name, some in (("all", lines), ("none", lines.limit(0)), ("good", lines.where("source_file = 'b.csv'"))):
+        cs.store_lines(cs.parse_lines(some, cs.header_positions(some)), f"{out_dir}/{name}")
+        assert rows(cs.stored_migration(spark, f"{out_dir}/{name}")) == rows(cs.load_work_migration(some))
+        assert rows(cs.stored_rejects(spark, f"{out_dir}/{name}")) == rows(cs.census_reject_lines(some))

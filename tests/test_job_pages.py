@@ -99,3 +99,19 @@ def test_hot_redelivered_page_counts_once(spark):
     assert listings.select("fetch_id", "pos").distinct().count() == 10
     assert rows(jp.bad_page_quarantine(df), "fetch_id", "reason") == [(4, "http_error")]
     assert rows(jp.page_cutoff(df), "fetch_id") == srt([(1,), (2,), (3,)])
+
+
+def test_stored_parse_gives_the_same_listings_and_quarantine(spark, out_dir):
+    data = [page(1, 1, "A", 1, text=body(5))] * 200 + [
+        page(2, 1, "A", 2, text=body(3)), page(3, 1, "A", 3, text=body(0)), page(4, 1, "A", 4, text=body(2)),
+        page(5, 2, "B", 1, status=None), page(6, 2, "B", 2, text=body(1)),
+        page(7, 3, "C", 1, text='{"results": [{"title": null}, {}, 7]}'), page(8, 3, "C", 2, text="[1]"),
+        page(9, 4, "D", 1, status=500, text=body(2)), page(10, 5, "E", 1, text=body(1)), page(10, 5, "E", 1, text=body(1)),
+        page(11, 5, "E", 3, text=body(4))]
+    df = pages_df(spark, data).repartition(7)
+    parsed = jp.parse_pages(df, out_dir + "/parsed")
+    assert rows(jp.parsed_listings(parsed)) == rows(jp.ingest_listings_detailed(df))
+    assert jp.parsed_listings(parsed).count() == 5 + 3 + 3 + 1
+    assert rows(jp.bad_pages(jp.parsed_verdicts(parsed))) == rows(jp.bad_page_quarantine(df))
+    none = jp.parse_pages(df.limit(0), out_dir + "/none")
+    assert jp.parsed_listings(none).count() == 0 and jp.parsed_verdicts(none).count() == 0
