@@ -25,8 +25,7 @@ from odflows.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 SLOTS = 1 << 16     # hashed features
-HEAD = 12           # letters of a word that give features
-CHAIN = 64          # words per chain; longer texts are labelled as several chains
+STRETCH = 64        # words that are worked on one after the other; stretches go side by side
 BLOCK = 2_000_000   # characters labelled at a time, which bounds the memory of a task
 UNKNOWN = "und"
 
@@ -38,74 +37,102 @@ def words_of(text: str | None) -> list[str]:
     return found if (text or "").isascii() else [w for w in found if any(map(str.isalpha, w))]
 
 
-def _features(words: list[str]) -> np.ndarray:
-    """Hashed features, one row per word; slot 0 stands for no feature and always weighs nothing.
-
-    Prefixes and letter n-grams are taken from a word's first HEAD letters.
-    """
-    head = np.array([w[:HEAD] for w in words], dtype=f"U{HEAD}").view(np.uint32).reshape(-1, HEAD).astype(np.uint64)
-    tail = np.array([w[:-4:-1] for w in words], dtype="U3").view(np.uint32).reshape(-1, 3).astype(np.uint64)
-    padded = np.pad(head, ((0, 0), (1, 2)))
-    whole = np.array([zlib.crc32(w.encode("utf-8", "replace")) for w in words], dtype=np.uint64)
-    columns = [(whole, whole > 0)]
-    for kind, letters in ((1, head), (2, tail)):
-        code = np.full(len(words), kind, dtype=np.uint64)
+def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of whole words: two arrays with each feature's slot and the number of its word."""
+    lengths = np.array([len(w) for w in words], dtype=np.int64)
+    # All letters in one row, with a zero before and after each word.
+    letters = np.frombuffer(("\0" + "\0".join(words) + "\0").encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    ends = (lengths + 1).cumsum()
+    number = np.arange(len(words))
+    base = np.uint64(0x110000)
+    codes, owners = [np.array([zlib.crc32(w.encode("utf-8", "replace")) for w in words], dtype=np.uint64)], [number]
+    for kind, at, way in ((1, ends - lengths, 1), (2, ends - 1, -1)):
+        has, code = number, np.full(len(words), kind, dtype=np.uint64)
         for n in range(3):
-            code = code * np.uint64(0x110000) + letters[:, n]
-            columns.append((code, letters[:, n] > 0))
-    for i in range(HEAD):
-        code = (padded[:, i] * np.uint64(0x110000) + padded[:, i + 1]) * np.uint64(0x110000) + padded[:, i + 2]
-        columns.append((code, padded[:, i + 1] > 0))
-    mixed = np.stack([np.where(real, 1 + ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(SLOTS),
-                               np.uint64(0)) for code, real in columns], axis=1)
-    return mixed.astype(np.int64)
+            long = lengths[has] > n
+            has = has[long]
+            code = code[long] * base + letters[at[has] + n * way]
+            codes.append(code)
+            owners.append(has)
+    inner = np.flatnonzero(letters)
+    codes.append((letters[inner - 1] * base + letters[inner]) * base + letters[inner + 1])
+    owners.append(np.repeat(number, lengths))
+    mixed = ((np.concatenate(codes) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(SLOTS)
+    return mixed.astype(np.int64), np.concatenate(owners)
+
+
+def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sum the rows of `values` by group."""
+    return np.stack([np.bincount(groups, column, size) for column in values.T], axis=1)
 
 
 def _marginals(scores: np.ndarray, lengths: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over texts whose words follow each other in `scores` (words x labels).
 
-    `lengths` has the words of each text. Every text starts a chain of its own, and so does
-    each CHAIN-th word. Returns each word's label probabilities and the summed probabilities
-    of the label pairs of neighbours.
+    `lengths` has the words of each text, and a whole text is one chain. To work on many words
+    at a time, texts are laid out in stretches. Each is first summed up as a matrix from its first
+    label to its last, these matrices carry the messages from stretch to stretch, and then all
+    stretches are filled in between the messages at their ends. Returns each word's label
+    probabilities and the summed probabilities of the label pairs of neighbours.
     """
     labels = scores.shape[1]
-    chains = -(-lengths // CHAIN)
+    stretches = -(-lengths // STRETCH)
+    total, first = stretches.sum(), stretches.cumsum() - stretches
     text = np.repeat(np.arange(len(lengths)), lengths)
     within = np.arange(len(scores)) - np.repeat(lengths.cumsum() - lengths, lengths)
-    place = (chains.cumsum() - chains)[text] * CHAIN + within
-    real = np.zeros(chains.sum() * CHAIN, dtype=bool)
+    place = first[text] * STRETCH + within
+    real = np.zeros(total * STRETCH, dtype=bool)
     real[place] = True
-    real = real.reshape(-1, CHAIN).T[:, :, None]
-    local = np.ones((chains.sum() * CHAIN, labels))
+    real = real.reshape(-1, STRETCH).T[:, :, None]
+    local = np.ones((total * STRETCH, labels))
     local[place] = np.exp(scores - scores.max(axis=1, keepdims=True))
-    local = np.ascontiguousarray(local.reshape(-1, CHAIN, labels).transpose(1, 0, 2))
+    local = np.ascontiguousarray(local.reshape(-1, STRETCH, labels).transpose(1, 0, 2))
     step = np.exp(change)
-    ahead, back = np.empty_like(local), np.ones_like(local)
-    ahead[0] = local[0] / local[0].sum(axis=1, keepdims=True)
-    for t in range(1, CHAIN):
+
+    across = local[0][:, :, None] * np.eye(labels)
+    for t in range(1, STRETCH):
+        x = (across.reshape(-1, labels) @ step).reshape(-1, labels, labels) * local[t][:, None, :]
+        across = np.where(real[t][:, :, None], x / x.max(axis=(1, 2), keepdims=True), across)
+    before, after = np.ones((total, labels)), np.ones((total, labels))
+    for k in range(1, stretches.max(initial=0)):
+        here = first[stretches > k] + k
+        x = np.einsum("bi,bij->bj", before[here - 1], across[here - 1]) @ step
+        before[here] = x / x.sum(axis=1, keepdims=True)
+    for k in range(stretches.max(initial=0) - 1, 0, -1):
+        here = first[stretches > k] + k
+        x = np.einsum("bij,bj->bi", across[here], after[here]) @ step.T
+        after[here - 1] = x / x.sum(axis=1, keepdims=True)
+
+    ahead, back = np.empty_like(local), np.empty_like(local)
+    ahead[0] = before * local[0]
+    ahead[0] /= ahead[0].sum(axis=1, keepdims=True)
+    for t in range(1, STRETCH):
         x = (ahead[t - 1] @ step) * local[t]
         ahead[t] = x / x.sum(axis=1, keepdims=True)
-    for t in range(CHAIN - 2, -1, -1):
+    back[-1] = after
+    for t in range(STRETCH - 2, -1, -1):
         x = (local[t + 1] * back[t + 1]) @ step.T
-        back[t] = np.where(real[t + 1], x / x.sum(axis=1, keepdims=True), 1)
+        back[t] = np.where(real[t + 1], x / x.sum(axis=1, keepdims=True), after)
+    ahead, local, back = (x.transpose(1, 0, 2).reshape(-1, labels)[place] for x in (ahead, local, back))
     both = ahead * back
-    both /= both.sum(axis=2, keepdims=True)
-    joined = real[1:, :, 0]
-    left, right = ahead[:-1][joined], (local * back)[1:][joined]
+    both /= both.sum(axis=1, keepdims=True)
+    follows = np.flatnonzero(within)
+    left, right = ahead[follows - 1], (local * back)[follows]
     norm = ((left @ step) * right).sum(axis=1)
-    return both.transpose(1, 0, 2).reshape(-1, labels)[place], step * ((left / norm[:, None]).T @ right)
+    return both, step * ((left / norm[:, None]).T @ right)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
-    weights: np.ndarray                # (1 + hashed features) x languages
+    weights: np.ndarray                # hashed features x languages
     lexicon: dict[str, int]            # word -> the language it is typical of
     lexicon_weight: float
     change: np.ndarray                 # languages x languages
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        scores = self.weights[_features(words)].sum(axis=1)
+        slots, owners = _features(words)
+        scores = _sums(owners, self.weights[slots], len(words))
         typical = np.array([self.lexicon.get(w, -1) for w in words], dtype=np.int64)
         scores[np.flatnonzero(typical >= 0), typical[typical >= 0]] += self.lexicon_weight
         return scores
@@ -140,26 +167,23 @@ def fit_language_model(docs: DataFrame, labels: DataFrame, max_rows: int = 800,
     truth = np.array(truth, dtype=np.int64)
     size = len(languages)
     if not words:
-        return LanguageModel(languages, np.zeros((SLOTS + 1, size)), {}, 0.0, np.zeros((size, size)))
+        return LanguageModel(languages, np.zeros((SLOTS, size)), {}, 0.0, np.zeros((size, size)))
     codes, distinct = pd.factorize(np.array(words, dtype=object))
     seen = np.stack([np.bincount(codes[truth == k], minlength=len(distinct)) for k in range(size)], axis=1)
     typical = (seen.sum(axis=1) >= 20) & (seen.max(axis=1) >= 0.8 * seen.sum(axis=1))
     lexicon = {distinct[i]: int(seen[i].argmax()) for i in np.flatnonzero(typical)}
-    features = _features(list(distinct))
+    slots, owners = _features(list(distinct))
     stream = np.array([len(words)])
-    weights, change, bonus = np.zeros((SLOTS + 1, size)), np.zeros((size, size)), 0.0
+    weights, change, bonus = np.zeros((SLOTS, size)), np.zeros((size, size)), 0.0
     past_w, past_c, past_b = np.full_like(weights, 1e-3), np.full_like(change, 1e-3), 1e-3
-    follows = np.arange(1, len(words))[np.arange(1, len(words)) % CHAIN != 0]
-    true_pairs = np.bincount(truth[follows - 1] * size + truth[follows], minlength=size * size).reshape(size, size)
+    true_pairs = np.bincount(truth[:-1] * size + truth[1:], minlength=size * size).reshape(size, size)
     best = seen.argmax(axis=1)
     for _ in range(steps):
-        scores = weights[features].sum(axis=1)
+        scores = _sums(owners, weights[slots], len(distinct))
         scores[np.flatnonzero(typical), best[typical]] += bonus
         found, pairs = _marginals(scores[codes], stream, change)
-        missing = seen - np.stack([np.bincount(codes, found[:, k], len(distinct)) for k in range(size)], axis=1)
-        slope = np.stack([np.bincount(features.ravel(), np.repeat(missing[:, k], features.shape[1]), SLOTS + 1)
-                          for k in range(size)], axis=1) - 0.1 * weights
-        slope[0] = 0
+        missing = seen - _sums(codes, found, len(distinct))
+        slope = _sums(slots, missing[owners], SLOTS) - 0.1 * weights
         slope_c = true_pairs - pairs - 0.1 * change
         slope_b = missing[np.flatnonzero(typical), best[typical]].sum() - 0.1 * bonus
         past_w += slope ** 2
