@@ -92,3 +92,32 @@ def reachable_regions(routes: DataFrame, min_migrants: float = 100_000) -> DataF
         reached = materialize(reached.unionByName(new), "reach-reached")
         frontier = new
     return reached.select("source", "target", F.col("hops").cast("int"))
+
+
+def labour_catchments(routes: DataFrame) -> DataFrame:
+    """Group regions into labour-market areas around centres.
+
+    A region follows the destination that most of its migrants go to, if more people move there
+    than to the region itself (among equals, if its name comes first); otherwise it is a centre.
+    As every step leads to a larger region, following never runs in a circle. Each round doubles
+    the way that all regions have looked ahead, so a chain of n regions takes about log2(n) joins.
+    """
+    shared_dir(routes.sparkSession)
+    edges = materialize(_edges(routes), "catchment-edges")
+    inflow = edges.groupBy(F.col("dst").alias("state")).agg(F.sum("migrants").alias("inflow"))
+    main = (edges.groupBy("src", "dst").agg(F.sum("migrants").alias("m")).groupBy(F.col("src").alias("state"))
+            .agg(F.min(F.struct(-F.col("m"), F.col("dst").alias("to"))).alias("main")).select("state", "main.to"))
+    sized = materialize(main.join(inflow, "state", "full").select("state", "to", F.coalesce("inflow", F.lit(0.0)).alias("inflow")),
+                        "catchment-regions")
+    target = sized.select(F.col("state").alias("to"), F.col("inflow").alias("to_inflow"))
+    larger = (F.col("to_inflow") > F.col("inflow")) | ((F.col("to_inflow") == F.col("inflow")) & (F.col("to") < F.col("state")))
+    follows = F.when(larger, F.col("to"))
+    ahead = materialize(sized.join(target, "to", "left").select("state", "inflow", follows.alias("follows"))
+                        .select("*", F.coalesce("follows", "state").alias("centre"),
+                                F.col("follows").isNotNull().cast("int").alias("hops")), "catchment-steps")
+    while True:
+        further = ahead.select(F.col("state").alias("centre"), F.col("centre").alias("next"), F.col("hops").alias("more"))
+        joined = materialize(ahead.join(further, "centre"), "catchment-steps")
+        ahead = joined.select("state", "inflow", "follows", F.col("next").alias("centre"), (F.col("hops") + F.col("more")).alias("hops"))
+        if joined.where("more > 0").isEmpty():
+            return ahead

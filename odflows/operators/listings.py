@@ -162,3 +162,42 @@ def repost_map(current: DataFrame) -> DataFrame:
     ads = rows.groupBy("ad").agg(F.min(F.struct("first_seen", "listing_id")).alias("first"),
                                  F.count(F.lit(1)).alias("ids"))
     return rows.join(ads, "ad").select("listing_id", F.col("first.listing_id").alias("original_id"), "ids")
+
+
+def market_openings(listings: DataFrame, latest_crawls: DataFrame) -> DataFrame:
+    """Estimated openings per region and category: each category's share of the fetched listings times the total.
+
+    The page cap leaves many listings unfetched, but the service reports how many there are. Only each
+    region's latest crawl counts. A null category is a category of its own.
+    """
+    # Counted by crawl first, so that the join meets counts and not listings.
+    counts = listings.groupBy("state", "crawl_id", "category").agg(F.count(F.lit(1)).alias("listings"))
+    return (counts.join(latest_crawls, ["state", "crawl_id"])
+            .select("state", "category", "listings", (F.col("listings") / F.col("fetched") * F.col("total")).alias("openings")))
+
+
+def vacancy_turnover(current: DataFrame, offset_seconds: int = IST_OFFSET_SECONDS) -> DataFrame:
+    """Per region and month: ads that appeared, ended and stayed online, and how long the ended ones ran.
+
+    Listings of the same advertisement (see `repost_map`) are one ad, which runs from its first to
+    its last sighting. Ads last seen in a region's last month may still be online and count as open.
+    """
+    def month(at: str) -> Column:
+        return F.trunc(local_date(F.col(at), offset_seconds), "month")
+    ads = (current.join(repost_map(current), "listing_id").groupBy("state", "original_id")
+           .agg(F.min("first_seen").alias("start"), F.max("last_seen").alias("end")))
+    days = (F.unix_micros("end") - F.unix_micros("start")) / F.lit(86_400_000_000)
+
+    def event(at: Column, opened: int, ended: int, length: Column) -> Column:
+        return F.struct(at.alias("month"), F.lit(opened).alias("opened"), F.lit(ended).alias("ended"), length.alias("days"))
+    events = (ads.select("state", F.inline(F.array(event(month("start"), 1, 0, F.lit(0.0)), event(month("end"), 0, 1, days))))
+        .groupBy("state", "month").agg(*[F.sum(c).alias(c) for c in ("opened", "ended", "days")]))
+    months = (events.groupBy("state").agg(F.min("month").alias("lo"), F.max("month").alias("last"))
+              .select("state", "last", F.explode(F.expr("sequence(lo, last, interval 1 month)")).alias("month")))
+    ended = F.when(F.col("month") < F.col("last"), F.col("ended")).otherwise(0)
+    so_far = Window.partitionBy("state").orderBy("month")
+    return (months.join(events, ["state", "month"], "left").fillna(0, ["opened", "ended", "days"])
+            .withColumn("closed", ended)
+            .select("state", F.date_format("month", "yyyy-MM").alias("month"), "opened", "closed",
+                    F.sum(F.col("opened") - F.col("closed")).over(so_far).alias("open"),
+                    F.when(F.col("closed") > 0, F.col("days") / F.col("closed")).alias("mean_days")))

@@ -20,7 +20,7 @@ from odflows.operators import regions as rg
 from odflows.operators import report as rp
 from odflows.operators import sketches as sk
 from odflows.operators.audit import state_name_audit
-from odflows.operators.graph import flow_pagerank, reachable_regions
+from odflows.operators.graph import flow_pagerank, labour_catchments, reachable_regions
 from odflows.operators.models import category_from_title, gravity_model_fit
 from odflows.operators.publish import refresh_stamp, render_data_block, rewrite_badge, upsert_block
 from odflows.sources import census as cs
@@ -197,6 +197,10 @@ def listing_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return ls.listing_lifecycle(_detailed(spark, data_dir))
 
 
+def market_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ls.market_openings(_listings(spark, data_dir), jp.latest_crawls(_pages(spark, data_dir)))
+
+
 def missing_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
     return ls.missing_crawls(read_table(spark, data_dir, "provinces"), _pages(spark, data_dir))
 
@@ -279,6 +283,10 @@ def route_pressure_quantiles_approx(spark: SparkSession, data_dir: str) -> DataF
     return sk.route_pressure_quantiles_approx(_flows(spark, data_dir))
 
 
+def labour_catchments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labour_catchments(_routes(spark, data_dir))
+
+
 def gravity_model_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return gravity_model_fit(_flows(spark, data_dir))
 

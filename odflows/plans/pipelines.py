@@ -223,3 +223,7 @@ def listings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repost_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return ls.repost_map(listings_upsert(spark, data_dir))
+
+
+def vacancy_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ls.vacancy_turnover(listings_upsert(spark, data_dir))

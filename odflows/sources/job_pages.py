@@ -33,17 +33,18 @@ def _results():
     return F.expr("try_variant_get(doc, '$.results', 'array<variant>')")
 
 
-def page_summaries(job_pages: DataFrame) -> DataFrame:
+def page_summaries(job_pages: DataFrame, **members: F.Column) -> DataFrame:
     """One row per landed row, with its result count and why it is bad (null if good).
 
     Reasons, first that applies: 'request_error' (no status), 'http_error'
     (status outside 200-299), 'unparsable' (body not a JSON object),
-    'no_results' (results absent, null or not an array), 'empty'.
+    'no_results' (results absent, null or not an array), 'empty'. `members` are
+    further columns, read from the parsed body `doc`.
     """
     doc = with_computed(job_pages.select(*PAGE_COLUMNS, "body"), doc=_parsed(F.col("body")))
     res = with_computed(doc.select(*PAGE_COLUMNS, "doc"), unparsable=F.col("doc").isNull(),
-                        n=F.size(_results())).drop("doc")
-    return res.select(*PAGE_COLUMNS, *_verdict())
+                        n=F.size(_results()), **members).drop("doc")
+    return res.select(*PAGE_COLUMNS, *_verdict(), *members)
 
 
 def _verdict() -> list[F.Column]:
@@ -221,6 +222,23 @@ def parsed_listings(parsed: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> Da
             .select(*LISTING_COLUMNS, "page", "requested_at"))
 
 
+def latest_crawls(job_pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+    """Per region its latest crawl, the number of listings fetched, and the total that the service reports.
+
+    `total` is the `count` of the crawl's first kept page, but at least the number of listings fetched.
+    """
+    count = F.expr("CASE WHEN schema_of_variant(try_variant_get(doc, '$.count', 'variant')) "
+                   "RLIKE '^(BIGINT|DECIMAL|DOUBLE|FLOAT)' THEN try_variant_get(doc, '$.count', 'double') END")
+    pages = (with_crawl_stop(page_summaries(job_pages, count=count).dropDuplicates(["fetch_id"]), max_pages)
+             .where("kept").groupBy("state", "crawl_id")
+             .agg(F.max("requested_at").alias("at"), F.sum("n_results").alias("fetched"),
+                  # A struct, as the smallest page counts even if it has no count.
+                  F.min(F.struct("page", "fetch_id", "count")).alias("first")))
+    latest = pages.groupBy("state").agg(F.max(F.struct("at", "crawl_id", "fetched", "first")).alias("last"))
+    return latest.select("state", "last.crawl_id", "last.fetched",
+                         F.greatest(F.col("last.first.count"), F.col("last.fetched").cast("double")).alias("total"))
+
+
 def page_fetch_health(job_pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
     """Per requested region: requests, crawls, failures by kind, kept pages and lateness."""
     pages = with_crawl_stop(distinct_pages(job_pages), max_pages)
