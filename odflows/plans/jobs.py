@@ -292,10 +292,9 @@ def gravity_model_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flows_and_listings(spark, d):
-    """Flows, and the listings' columns that a report counts: stored once, as several counts read them."""
+    """Flows, and the listings' columns that a report counts, which are stored as several counts read them."""
     listings = materialize(_listings(spark, d).select("state", "title", "category"), "report-listings")
-    flows = fl.flow_table(_routes(spark, d), fl.openings_by_state(listings))
-    return materialize(flows, "report-flows"), listings
+    return fl.flow_table(_routes(spark, d), fl.openings_by_state(listings)), listings
 
 
 def summary_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
