@@ -80,8 +80,8 @@ def _insert_before(html: Column, needle: str, text: Column) -> Column:
 
 
 def upsert_block(pages: DataFrame, block: Column, start_marker: str = START_MARKER,
-                 end_marker: str = END_MARKER, anchor: str = ANCHOR) -> DataFrame:
-    """Put the block into each page and say where it went.
+                 end_marker: str = END_MARKER, anchor: str = ANCHOR, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Put the block into each page and say where it went. Further columns to `keep` can be named.
 
     With a start marker present, every span from a start marker to the nearest
     following end marker becomes the block ('replaced'; 'unchanged' if there is
@@ -104,7 +104,7 @@ def upsert_block(pages: DataFrame, block: Column, start_marker: str = START_MARK
                 .otherwise(html))
     return (pages.withColumn("action", action)
             .withColumn("html", new_html)
-            .select("page_id", "url", "html", "action"))
+            .select("page_id", "url", "html", "action", *keep))
 
 
 def rewrite_badge(pages: DataFrame, badge_date: Column, placeholder: str = PLACEHOLDER) -> DataFrame:
@@ -117,3 +117,24 @@ def rewrite_badge(pages: DataFrame, badge_date: Column, placeholder: str = PLACE
         F.regexp_replace(html, F.lit(pattern), literal_replacement(badge)).alias("html"),
         F.size(F.regexp_extract_all(html, F.lit(pattern), 0)).cast("int").alias("replaced"),
         *[c for c in pages.columns if c not in ("page_id", "html")])
+
+
+def publish_region_pages(pages: DataFrame, reports: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Put each region's own report (see `region_reports`) into the pages whose title is exactly the region.
+
+    `routes` and `listings` count what the report holds. Pages of no region stay as they are, with
+    the action 'no_region'.
+    """
+    blocks = (reports.join(render_data_block(reports, as_of), "report_id")
+              .select(F.col("report_id").alias("state"), F.col("total_migration_routes").alias("routes"),
+                      F.col("total_job_openings").alias("listings"), "block"))
+    title = F.regexp_extract("html", "(?s)<title>(.*?)</title>", 1)
+    titled = pages.select("page_id", "url", "html", title.alias("title"))
+    own = titled.join(blocks, F.col("title") == F.col("state"))
+    placed = upsert_block(own, F.col("block"), keep=("state", "routes", "listings"))
+    stamp = as_of_literal(as_of)
+    columns = ["page_id", "url", "state", "routes", "listings", "html", "action", "last_updated"]
+    published = rewrite_badge(placed, badge_date_text(stamp)).withColumn("last_updated", stamp_text(stamp)).select(columns)
+    others = (titled.join(blocks.select("state"), F.col("title") == F.col("state"), "left_anti")
+              .select("page_id", "url", "html", F.lit("no_region").alias("action")))
+    return published.unionByName(others, allowMissingColumns=True)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflows.functions.clock import as_of_literal, utc_iso_text
-from odflows.operators.flows import FLOW_COLUMNS
+from odflows.operators.flows import FLOW_COLUMNS, openings_by_state_category
 
 SUMMARY_FIELDS = ["total_job_openings", "total_migration_routes", "total_migrants", "states_covered"]
 
@@ -33,22 +33,28 @@ def summary_kpis(flows: DataFrame, listings: DataFrame) -> DataFrame:
     return jobs.crossJoin(routes).select(*SUMMARY_FIELDS)
 
 
-def _ordered_list(df: DataFrame, order: list, fields: list[str], name: str) -> DataFrame:
-    """Gather rows into one array sorted by `order` (the sort runs inside the array)."""
+def _ordered_list(df: DataFrame, order: list, fields: list[str], name: str, per: tuple[str, ...] = ()) -> DataFrame:
+    """Gather rows into one array (one for each `per`) sorted by `order` (the sort runs inside the array)."""
     key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
-    return df.agg(F.collect_list(F.struct(key.alias("k"), F.struct(*fields).alias("v"))).alias("items")) \
-        .select(F.transform(F.array_sort("items"), lambda x: x["v"]).alias(name))
+    return df.groupBy(*per).agg(F.collect_list(F.struct(key.alias("k"), F.struct(*fields).alias("v"))).alias("items")) \
+        .select(*per, F.transform(F.array_sort("items"), lambda x: x["v"]).alias(name))
+
+
+def _route_order() -> list:
+    # Descending migrants: the negated value sorts ascending inside the array.
+    return [-F.col("migrants"), F.col("origin"), F.col("destination")]
+
+
+def _category_order() -> list:
+    return [-F.col("count"), F.col("state"), F.col("category")]
 
 
 def nested_report(flows: DataFrame, listings: DataFrame, category_counts: DataFrame,
                   as_of: datetime | None = None) -> DataFrame:
     """generated_at, summary, routes in rank order, region-category counts in rank order."""
     summary = summary_kpis(flows, listings).select(F.struct(*SUMMARY_FIELDS).alias("summary"))
-    # Descending migrants: the negated value sorts ascending inside the array.
-    routes = _ordered_list(flows, [-F.col("migrants"), F.col("origin"), F.col("destination")],
-                           FLOW_COLUMNS, "migration_flows")
-    cats = _ordered_list(category_counts, [-F.col("count"), F.col("state"), F.col("category")],
-                         ["state", "category", "count"], "job_openings_by_state")
+    routes = _ordered_list(flows, _route_order(), FLOW_COLUMNS, "migration_flows")
+    cats = _ordered_list(category_counts, _category_order(), ["state", "category", "count"], "job_openings_by_state")
     stamp = utc_iso_text(as_of_literal(as_of))
     empty_flows = F.array().cast(routes.schema["migration_flows"].dataType)
     empty_cats = F.array().cast(cats.schema["job_openings_by_state"].dataType)
@@ -58,6 +64,28 @@ def nested_report(flows: DataFrame, listings: DataFrame, category_counts: DataFr
                     F.coalesce("job_openings_by_state", empty_cats).alias("job_openings_by_state")))
 
 
+def region_reports(regions: DataFrame, flows: DataFrame, listings: DataFrame) -> DataFrame:
+    """One report for each `state` of `regions`, which is its `report_id`, in the form of `report_scan`.
+
+    It holds the routes that start or end in the region and the region's own listings, in the order
+    of `nested_report`. All reports are built together: each route is sent to its two ends.
+    """
+    ends = flows.select(*FLOW_COLUMNS, F.explode(F.array_distinct(F.array("origin", "destination"))).alias("report_id"))
+    figures = ends.groupBy("report_id").agg(
+        F.count(F.lit(1)).alias("total_migration_routes"), F.sum("migrants").cast("bigint").alias("total_migrants"),
+        F.count_distinct("destination").alias("states_covered"))
+    routes = _ordered_list(ends, _route_order(), FLOW_COLUMNS, "flows", ("report_id",))
+    jobs = listings.groupBy(F.col("state").alias("report_id")).agg(F.count(F.lit(1)).alias("total_job_openings"))
+    counts = openings_by_state_category(listings).withColumn("report_id", F.col("state"))
+    categories = _ordered_list(counts, _category_order(), ["state", "category", "count"], "categories", ("report_id",))
+    lists = [F.coalesce(name, F.array().cast(df.schema[name].dataType)).alias(name)
+             for df, name in ((routes, "flows"), (categories, "categories"))]
+    out = regions.select(F.col("state").alias("report_id")).distinct()
+    for part in (figures, routes, jobs, categories):
+        out = out.join(part, "report_id", "left")
+    return out.fillna(0, SUMMARY_FIELDS).select("report_id", *SUMMARY_FIELDS, *lists)
+
+
 def state_hotspots(reports: DataFrame) -> DataFrame:
     """Per stored report and region: total openings over its region-category entries."""
     entries = reports.select("report_id", F.posexplode("categories").alias("pos", "c"))

@@ -20,6 +20,7 @@ from odflows.operators import regions as rg
 from odflows.operators import report as rp
 from odflows.operators import sketches as sk
 from odflows.operators.audit import state_name_audit
+from odflows.operators.balance import balance_flows
 from odflows.operators.graph import flow_pagerank, labour_catchments, reachable_regions
 from odflows.operators.models import category_from_title, gravity_model_fit
 from odflows.operators.publish import refresh_stamp, render_data_block, rewrite_badge, upsert_block
@@ -287,6 +288,10 @@ def labour_catchments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return labour_catchments(_routes(spark, data_dir))
 
 
+def balance_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balance_flows(read_table(spark, data_dir, "provinces"), _routes(spark, data_dir), _openings(spark, data_dir))
+
+
 def gravity_model_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return gravity_model_fit(_flows(spark, data_dir))
 

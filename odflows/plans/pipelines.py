@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from odflows.functions.clock import as_of_literal, local_date, stamp_text
 from odflows.operators import flows as fl
 from odflows.operators import listings as ls
+from odflows.operators.publish import publish_region_pages as region_pages
+from odflows.operators.report import region_reports
 from odflows.plans.jobs import nested_report, publish_pages
 from odflows.sources import census as cs
 from odflows.sources import job_pages as jp
@@ -188,6 +190,23 @@ def publish_dashboard(spark: SparkSession, data_dir: str, as_of: datetime | None
                    fresh_dir(spark, "publish"), as_of, table_path(data_dir, "dashboard_pages"))
 
 
+def publish_region_pages(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Give every region's pages the region's own routes and openings; store the pages and the stamp."""
+    out = fresh_dir(spark, "region-pages")
+    migration = cs.load_work_migration(read_table(spark, data_dir, "census_lines", spread=True))
+    # Both the flow table and the reports count listings.
+    listings = materialize(jp.ingest_listings(read_table(spark, data_dir, "job_pages", spread=True))
+                           .select("state", "title", "category"), "report-listings")
+    flows = fl.flow_table(fl.route_totals(migration), fl.openings_by_state(listings))
+    # The regions' reports are read for their blocks, their counts and the pages that have none.
+    reports = materialize(region_reports(read_table(spark, data_dir, "provinces"), flows, listings), "region-reports")
+    published = region_pages(read_table(spark, data_dir, "dashboard_pages"), reports, as_of)
+    sinks.write_pages(published, _join(out, "pages"), [table_path(data_dir, "dashboard_pages")])
+    spark.range(1).select(stamp_text(as_of_literal(as_of)).alias("value")).coalesce(1) \
+        .write.mode("overwrite").text(_join(out, "last_updated"))
+    return spark.read.parquet(_join(out, "pages"))
+
+
 def pages_sink(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     reports = report_scan(read_table(spark, data_dir, "report_docs"))
     if reports.isEmpty():

@@ -33,6 +33,12 @@ def _results():
     return F.expr("try_variant_get(doc, '$.results', 'array<variant>')")
 
 
+def titled_results() -> F.Column:
+    """How many results of the parsed body `doc` count as openings: all but those with a null title."""
+    return F.expr("size(filter(try_variant_get(doc, '$.results', 'array<variant>'), e -> "
+                  "try_variant_get(e, '$.title', 'variant') IS NULL OR try_variant_get(e, '$.title', 'string') IS NOT NULL))")
+
+
 def page_summaries(job_pages: DataFrame, **members: F.Column) -> DataFrame:
     """One row per landed row, with its result count and why it is bad (null if good).
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from odflows.functions.clock import as_of_literal
 from odflows.operators import publish as pb
+from odflows.operators.report import region_reports
 from odflows.sources.reports import report_scan
 from tests.conftest import rows
 
@@ -84,3 +85,32 @@ def test_report_scan_defaults_and_block(spark):
     assert hot == {"A": 6, "": 0, "B</script>": 1}
     assert "</script>" not in blocks[1]
     assert json.loads(lines[2][len("const LIVE_SUMMARY = "):-1])["total_job_openings"] == 5
+
+
+def test_region_pages_hold_only_their_region(spark):
+    flows = spark.createDataFrame(
+        [("A", "B", 5.0, 2, 1, 1.67, "low"), ("A", "A", 9.0, 1, 1, 4.5, "low"), ("C", "B", 7.0, 2, 0, 2.33, "low")],
+        "origin string, destination string, migrants double, dest_job_openings bigint, origin_job_openings bigint, "
+        "migration_pressure double, volume_category string")
+    listings = spark.createDataFrame([("A", "IT"), ("B", "Law"), ("B", None)], "state string, category string")
+    regions = spark.createDataFrame([("A",), ("B",), ("D",)], "state string")
+    html = "<title>{}</title>\n<script>const REGION_COORDS = 1;</script>"
+    data = spark.createDataFrame([(i, "u", html.format(t)) for i, t in enumerate(["A", "B", "D", "C", " A"])] + [(9, "u", "<p>")],
+                                 "page_id bigint, url string, html string")
+
+    def publish(routes):
+        got = pb.publish_region_pages(data, region_reports(regions, routes, listings))
+        return {r["page_id"]: r for r in got.collect()}
+
+    def constant(page, name):
+        return json.loads(page["html"].split(f"const {name} = ")[1].split(";\n")[0])
+    got = publish(flows)
+    assert [(r["state"], r["routes"], r["listings"], r["action"]) for _, r in sorted(got.items())] == [
+        ("A", 2, 1, "anchor"), ("B", 2, 2, "anchor"), ("D", 0, 0, "anchor")] + [(None, None, None, "no_region")] * 3
+    assert got[3]["html"] == html.format("C") and got[3]["last_updated"] is None
+    assert [(f["origin"], f["migrants"]) for f in constant(got[0], "LIVE_MIGRATION_FLOWS")] == [("A", 9.0), ("A", 5.0)]
+    assert constant(got[1], "LIVE_JOB_HOTSPOTS") == {"B": 1} and constant(got[2], "LIVE_MIGRATION_FLOWS") == []
+    assert constant(got[1], "LIVE_SUMMARY") == {"total_job_openings": 2, "total_migration_routes": 2, "total_migrants": 12,
+                                                "states_covered": 1}
+    # A change between other regions leaves this region's page as it is.
+    assert publish(flows.where("origin != 'C'"))[0] == got[0]
