@@ -5,9 +5,9 @@ fixed length that also starts in a document with a smaller doc_id. Sorting every
 suffix would move many times the size of the corpus, so suffixes are grouped by an
 anchor, the least hash of the short strings in their first bytes. Equal strings have
 equal anchors, so only suffixes whose anchor occurs in several documents are moved.
-They are range-partitioned by anchor with sampled splitters, each batch is sorted by
-its leading bytes, eight at a time, and what lies on a boundary between batches is
-compared across batches.
+They are range-partitioned by anchor with sampled splitters, each partition is sorted, and
+the suffixes of an anchor are sorted by their leading bytes, eight at a time. Only anchors with
+too many different suffixes for one partition or batch are compared across these boundaries.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ LENGTH = 50          # bytes of a repeated string
 SHORT = 24           # bytes hashed for the anchors
 SPAN = LENGTH - SHORT + 1
 SLICE = 1 << 20      # bytes of a text looked at together
+PART = 500_000       # anchors of texts meant for one partition
+SAMPLE = 100         # sampled anchors a partition, from which its boundaries are taken
+HELD = 10_000        # stretches of an anchor that are kept from one batch to the next
 SUFFIXES = "anchor bigint, doc_id bigint, at bigint, count int, bytes binary"
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
@@ -84,47 +87,77 @@ def _sort_groups(groups: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
     return groups
 
 
-def _compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _copies(frame: pd.DataFrame, last: tuple[bytes, int] | None) -> tuple[np.ndarray, tuple[bytes, int]]:
+    """Which stretches an earlier document has as a whole. Rows are sorted; `last` is the stretch before, with its first document."""
+    data, doc = frame.bytes.to_numpy(), frame.doc_id.to_numpy(dtype=np.int64)
+    new = np.ones(len(data), dtype=bool)
+    new[1:] = data[1:] != data[:-1]
+    new[0] = last is None or data[0] != last[0]
+    first = np.append(last[1] if last else 0, doc[new])[new.cumsum()]
+    return doc > first, (data[-1], int(first[-1]))
+
+
+def _repeats(own: pd.DataFrame) -> pd.DataFrame:
+    """The single suffixes that an earlier document has too, for all stretches of some anchors."""
+    if not len(own):
+        return own
+    data = np.frombuffer(b"".join(own.bytes), np.uint8)
+    count = own["count"].to_numpy(dtype=np.int64)
+    row = np.repeat(np.arange(len(own)), count)
+    within = np.arange(len(row)) - np.repeat(count.cumsum() - count, count)
+    begin = (np.cumsum(count + LENGTH - 1) - (count + LENGTH - 1))[row] + within
+    word = _words_at(data, ">")
+    group = _sort_groups(own.anchor.to_numpy(dtype=np.int64)[row],
+                         [word[begin + i] for i in (*range(0, LENGTH - 8, 8), LENGTH - 8)])
+    docs = own.doc_id.to_numpy(dtype=np.int64)[row]
+    order = np.lexsort((docs, group))
+    first = np.ones(len(order), dtype=bool)
+    first[1:] = group[order][1:] != group[order][:-1]
+    least = np.empty(len(order), dtype=np.int64)
+    least[order] = docs[order][np.flatnonzero(first)[first.cumsum() - 1]]
+    later = docs > least
+    return pd.DataFrame({"anchor": 0, "doc_id": docs[later], "at": own["at"].to_numpy()[row][later] + within[later],
+                         "count": 1, "bytes": None})
+
+
+def _compare(split: set[int]):
     """Mark suffixes that an earlier document has too (their bytes are then left out).
 
-    A batch is sorted by anchor. Its first and last anchor may go on in another batch, so of
-    their suffixes those without an earlier copy in the batch are handed on as they are.
+    The suffixes of an anchor are compared once all have been read. Anchors that lie in several
+    partitions (`split`) or have too many suffixes to be held are handed on as they are.
     """
-    for frame in frames:
-        # Of equal stretches of text, only those of the smallest document need a closer look.
-        alike = pd.factorize(frame.bytes)[0]
-        doc = frame.doc_id.to_numpy(dtype=np.int64)
-        order = np.lexsort((doc, alike))
-        leads = np.ones(len(order), dtype=bool)
-        leads[1:] = alike[order][1:] != alike[order][:-1]
-        lead = np.empty(len(order), dtype=np.int64)
-        lead[order] = order[np.flatnonzero(leads)[leads.cumsum() - 1]]
-        copy = doc > doc[lead]
-        edge = frame.anchor.isin([frame.anchor.iat[0], frame.anchor.iat[-1]])
-        found = [frame[copy][["anchor", "doc_id", "at", "count"]]]
-        yield frame[edge & ~copy]
-        own = frame[~edge & ~copy]
-        if not len(own):
-            yield found[0].assign(bytes=None)
-            continue
-        data = np.frombuffer(b"".join(own.bytes), np.uint8)
-        count = own["count"].to_numpy(dtype=np.int64)
-        row = np.repeat(np.arange(len(own)), count)
-        within = np.arange(len(row)) - np.repeat(count.cumsum() - count, count)
-        begin = (np.cumsum(count + LENGTH - 1) - (count + LENGTH - 1))[row] + within
-        word = _words_at(data, ">")
-        group = _sort_groups(own.anchor.to_numpy(dtype=np.int64)[row],
-                             [word[begin + i] for i in (*range(0, LENGTH - 8, 8), LENGTH - 8)])
-        docs = own.doc_id.to_numpy(dtype=np.int64)[row]
-        order = np.lexsort((docs, group))
-        first = np.ones(len(order), dtype=bool)
-        first[1:] = group[order][1:] != group[order][:-1]
-        least = np.empty(len(order), dtype=np.int64)
-        least[order] = docs[order][np.flatnonzero(first)[first.cumsum() - 1]]
-        later = docs > least
-        found.append(pd.DataFrame({"anchor": 0, "doc_id": docs[later], "at": own["at"].to_numpy()[row][later] + within[later],
-                                   "count": 1}))
-        yield pd.concat(found).assign(bytes=None)
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        apart, last, held = set(split), None, None
+        for frame in frames:
+            copy, last = _copies(frame, last)
+            yield frame[copy].assign(bytes=None)
+            own = frame[~copy] if held is None else pd.concat([held, frame[~copy]])
+            final = own.anchor == frame.anchor.iat[-1]
+            if final.sum() > HELD:
+                apart.add(int(frame.anchor.iat[-1]))
+            edge = own.anchor.isin(apart)
+            yield own[edge]
+            yield _repeats(own[~final & ~edge])
+            held = own[final & ~edge]
+        if held is not None:
+            yield _repeats(held)
+    return compare
+
+
+def _splitters(shared: DataFrame) -> np.ndarray:
+    """Boundaries between partitions of about PART anchors of texts, from a sample weighted by their number.
+
+    An anchor that fills several partitions is several boundaries.
+    """
+    total = shared.agg(F.sum("docs")).first()[0] or 0
+    parts = total // PART + 1
+    weight = F.col("docs") * F.lit(parts * SAMPLE / max(1, total))
+    drawn = F.pmod(F.xxhash64("anchor"), F.lit(1 << 30)) / F.lit(1 << 30)
+    sample = shared.where(drawn < weight).select("anchor", F.greatest(weight, F.lit(1.0)).alias("weight")).toPandas().sort_values("anchor")
+    if not len(sample):
+        return np.zeros(0, np.int64)
+    reached = sample.weight.to_numpy().cumsum()
+    return sample.anchor.to_numpy(dtype=np.int64)[np.searchsorted(reached, reached[-1] * np.arange(1, parts) / parts)]
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -135,8 +168,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     shared = materialize(texts.select("doc_id", F.explode(_text_anchors("text")).alias("anchor")).groupBy("anchor")
-                         .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-                         .select("anchor"), "anchors")
+                         .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("docs"))
+                         .where("low < high").select("anchor", "docs"), "anchors")
+    splitters = _splitters(shared)
+    names, times = np.unique(splitters, return_counts=True)
     table = docs.sparkSession.sparkContext.broadcast(key_filter(shared, "anchor"))
 
     def suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,14 +185,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     stop = np.append(change, len(anchor))
                     kept = may_hold(table.value, anchor[start])
                     data = part.tobytes()
-                    for a, b, name in zip(start[kept].tolist(), stop[kept].tolist(), anchor[start[kept]].tolist(), strict=True):
-                        rows += [(name, doc_id, offset + i, min(b, i + SPAN) - i, data[i:min(b, i + SPAN) + LENGTH - 1])
+                    name = anchor[start[kept]]
+                    end = np.searchsorted(splitters, name, "right")
+                    # The documents of an anchor that is several boundaries are dealt over the partitions between them.
+                    home = end - doc_id % np.maximum(1, end - np.searchsorted(splitters, name))
+                    for a, b, name, to in zip(start[kept].tolist(), stop[kept].tolist(), name.tolist(), home.tolist(), strict=True):
+                        rows += [(to, name, doc_id, offset + i, min(b, i + SPAN) - i, data[i:min(b, i + SPAN) + LENGTH - 1])
                                  for i in range(a, b, SPAN)]
-            yield pd.DataFrame(rows, columns=["anchor", "doc_id", "at", "count", "bytes"])
+            yield pd.DataFrame(rows, columns=["home", "anchor", "doc_id", "at", "count", "bytes"])
 
-    sorted_suffixes = (texts.mapInPandas(suffixes, SUFFIXES).repartitionByRange("anchor", "doc_id")
-                       .sortWithinPartitions("anchor"))
-    compared = materialize(sorted_suffixes.mapInPandas(_compare, SUFFIXES), "compared")
+    sorted_suffixes = (texts.mapInPandas(suffixes, f"home int, {SUFFIXES}").repartitionById(len(splitters) + 1, "home")
+                       .drop("home").sortWithinPartitions("anchor", "bytes", "doc_id"))
+    split = set(names[times > 1].tolist())
+    compared = materialize(sorted_suffixes.mapInPandas(_compare(split), SUFFIXES), "compared")
     edges = (compared.where("bytes is not null")
              .select("doc_id", "at", "bytes", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("i"))
              .select("doc_id", (F.col("at") + F.col("i")).alias("at"),

@@ -78,7 +78,11 @@ def test_repeated_passages(docs, by_id, none):
         assert got[i] == np.frombuffer(data, np.uint8)[~gone].tobytes()
 
 
-def test_repeats_of_a_common_line_and_of_a_very_long_text(spark):
+@pytest.mark.parametrize(("part", "held"), [(500_000, 10_000), (2_000, 10_000), (2_000, 5)])
+def test_repeats_of_a_common_line_and_of_a_very_long_text(spark, monkeypatch, part, held):
+    # With small limits, the line's suffixes lie in several partitions and are too many to be held.
+    monkeypatch.setattr(repeated_passages, "PART", part)
+    monkeypatch.setattr(repeated_passages, "HELD", held)
     # A line on every document, in small batches, so that its suffixes lie on many boundaries; and a text of two slices.
     line, long = prose(70, 30), prose(71, 200_000)
     assert len(long) > repeated_passages.SLICE + 100_000
