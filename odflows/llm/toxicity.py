@@ -117,13 +117,14 @@ def toxicity_scores(model: ToxicityChain, text: Column) -> Column:
 def flag_toxic(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Every document with its toxicity probabilities and whether it counts as toxic.
 
-    Two categories are learned from the labels: toxic text, and toxic text that is
-    also of low quality. One row per document; an empty table gives no rows.
+    Two categories are learned from the labels: toxic text that is also of low quality, and
+    then toxic text of any kind, for which the probability of the first is an input.
+    One row per document; an empty table gives no rows.
     """
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     known = labels.where("toxic is not null").select(
         "doc_id", "toxic", ((F.col("toxic") == 1) & (F.col("quality") == 0)).cast("int").alias("toxic_junk"))
-    model = fit_toxicity(docs, known, ["toxic", "toxic_junk"])
+    model = fit_toxicity(docs, known, ["toxic_junk", "toxic"])
     return (docs.select("doc_id", toxicity_scores(model, F.col("text")).alias("p"))
             .select("doc_id", (F.col("p.toxic") >= threshold).alias("toxic"), F.col("p.toxic").alias("toxic_score"),
                     F.col("p.toxic_junk").alias("toxic_junk_score")))

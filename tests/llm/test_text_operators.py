@@ -233,3 +233,13 @@ def test_a_corpus_without_languages_keeps_its_documents(spark, docs, by_id):
     kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
     assert {r.doc_id for r in kept.collect()} == {i for i, t in by_id.items() if any(map(str.isalpha, t))}
     assert kept.columns == unlabelled.columns
+
+
+def test_later_toxicity_categories_see_earlier_ones():
+    # The second category has no weight on words: it follows the first alone.
+    chain = toxicity.ToxicityChain(["insult", "toxic"], {"oaf": 0}, [np.array([4.0, -2.0]), np.array([0.0, 6.0, -3.0])])
+
+    def p(x):
+        return 1 / (1 + np.exp(-x))
+    got = chain.predict(["You OAF, you oaf!", "a loaf", None, ""])
+    assert got == pytest.approx(np.array([[p(2), p(6 * p(2) - 3)]] + [[p(-2), p(6 * p(-2) - 3)]] * 3))
