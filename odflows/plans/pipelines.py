@@ -19,6 +19,7 @@ from odflows.operators import flows as fl
 from odflows.operators import listings as ls
 from odflows.operators.publish import publish_region_pages as region_pages
 from odflows.operators.report import region_reports
+from odflows.operators.salaries import salary_estimates as estimate_salaries
 from odflows.plans.jobs import nested_report, publish_pages
 from odflows.sources import census as cs
 from odflows.sources import job_pages as jp
@@ -246,3 +247,8 @@ def repost_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vacancy_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return ls.vacancy_turnover(listings_upsert(spark, data_dir))
+
+
+def salary_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = listings_upsert(spark, data_dir)
+    return estimate_salaries(current, ls.repost_map(current))
