@@ -133,6 +133,40 @@ def _apart(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
+def _close_to_commonest(nodes: DataFrame, parts: list[Part], distance: int) -> DataFrame:
+    """Pairs (a, b) of nodes where b has the commonest fingerprint of a block that both are in.
+
+    Most fingerprints of a large group of near copies are close to it. Linking these first leaves few
+    pairs between groups for the search that follows.
+    """
+    blocks = nodes.select("*", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(p.mask)) for p in parts]))
+                          .alias("part", "value"))
+    hub = blocks.groupBy("part", "value").agg(F.max(F.struct("n", "fingerprint", "id")).alias("hub"))
+    hub = materialize(hub.select("part", "value", F.col("hub.fingerprint").alias("hub"), F.col("hub.id").alias("hub_id")),
+                      "hubs")
+    # Neither side is broadcast: there can be as many blocks as nodes in each part.
+    return (blocks.hint("merge").join(hub, ["part", "value"]).where((F.col("id") != F.col("hub_id"))
+                                                                    & (_apart("fingerprint", "hub") <= distance))
+            .select(F.col("id").alias("a"), F.col("hub_id").alias("b")))
+
+
+def _close_groups(nodes: DataFrame, parts: list[Part], distance: int) -> DataFrame:
+    """Pairs (a, b) of groups that hold fingerprints within the distance. `nodes` has `fingerprint` and `group`.
+
+    The list of probes is many times as long as the stored nodes from whose size Spark estimates it. Hence
+    the sort-merge join: a broadcast of the probes would have to pass through the driver.
+    """
+    left = nodes.select(F.col("fingerprint").alias("x"), F.col("group").alias("a"), F.posexplode(
+        F.array(*[F.col("fingerprint").bitwiseAND(F.lit(p.mask)) for p in parts])).alias("part", "value"))
+    probes = F.array(*[F.array(*[F.col("fingerprint").bitwiseAND(F.lit(p.mask)).bitwiseXOR(F.lit(flip))
+                                 for flip in p.flips()]) for p in parts])
+    right = (nodes.select(F.col("fingerprint").alias("y"), F.col("group").alias("b"),
+                          F.posexplode(probes).alias("part", "values"))
+             .select("y", "b", "part", F.explode("values").alias("value")))
+    return left.join(right.hint("merge"), (left.part == right.part) & (left.value == right.value) & (left.a < right.b)
+                     & (_apart("x", "y") <= distance)).select("a", "b").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 4, distance: int = 4, sample_size: int = 2_000) -> DataFrame:
     """Group documents (doc_id, text) whose fingerprints are linked by steps of at most `distance` bits.
 
@@ -146,29 +180,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, distance: int = 4, sa
     total = nodes.count()
     sample = hashed_sample(nodes.select("fingerprint"), "fingerprint", sample_size).toPandas()
     parts = [p for p in plan_parts(sample.fingerprint.to_numpy(dtype=np.int64), total, distance) if p.threshold >= 0]
-    blocks = nodes.select("*", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(p.mask)) for p in parts]))
-                          .alias("part", "value"))
-    # Large groups of near copies: most of their fingerprints are close to the commonest one of their block.
-    # Linking these first leaves few pairs between groups for the search below.
-    hub = blocks.groupBy("part", "value").agg(F.max(F.struct("n", "fingerprint", "id")).alias("hub"))
-    hub = materialize(hub.select("part", "value", F.col("hub.fingerprint").alias("hub"), F.col("hub.id").alias("hub_id")),
-                      "hubs")
-    close = (blocks.join(hub, ["part", "value"]).where((F.col("id") != F.col("hub_id"))
-                                                       & (_apart("fingerprint", "hub") <= distance))
-             .select(F.col("id").alias("a"), F.col("hub_id").alias("b")))
-    first = connected_components(close).withColumnRenamed("node", "id")
+    first = connected_components(_close_to_commonest(nodes, parts, distance)).withColumnRenamed("node", "id")
     nodes = materialize(nodes.join(first, "id", "left")
                         .select("id", "fingerprint", F.coalesce("component", "id").alias("group")), "nodes")
-    left = nodes.select(F.col("fingerprint").alias("x"), F.col("group").alias("a"), F.posexplode(
-        F.array(*[F.col("fingerprint").bitwiseAND(F.lit(p.mask)) for p in parts])).alias("part", "value"))
-    probes = F.array(*[F.array(*[F.col("fingerprint").bitwiseAND(F.lit(p.mask)).bitwiseXOR(F.lit(flip))
-                                 for flip in p.flips()]) for p in parts])
-    right = (nodes.select(F.col("fingerprint").alias("y"), F.col("group").alias("b"),
-                          F.posexplode(probes).alias("part", "values"))
-             .select("y", "b", "part", F.explode("values").alias("value")))
-    between = left.join(right, (left.part == right.part) & (left.value == right.value) & (left.a < right.b)
-                        & (_apart("x", "y") <= distance)).select("a", "b").distinct()
-    joined = connected_components(between).withColumnRenamed("node", "group")
+    joined = connected_components(_close_groups(nodes, parts, distance)).withColumnRenamed("node", "group")
     grouped = materialize(nodes.join(joined, "group", "left")
                           .select("fingerprint", F.coalesce("component", "group").alias("component_id")), "groups")
     return prints.join(grouped, "fingerprint").select("doc_id", "fingerprint", "component_id")

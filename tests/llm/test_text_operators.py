@@ -125,6 +125,24 @@ def test_every_close_pair_agrees_in_a_part():
         assert sum(p.threshold + 1 for p in parts) == 5 and sorted(b for p in parts for b in p.bits) == list(range(64))
 
 
+def _links(found):
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    return sorted(map(tuple, found.collect()))
+
+
+PARTS = [near_duplicates.Part(tuple(range(32)), 1), near_duplicates.Part(tuple(range(32, 64)), 2)]
+
+
+def test_probes_for_close_fingerprints_are_not_gathered_in_one_place(spark):
+    nodes = spark.createDataFrame([(0, 1), (0b111, 2), (0b11111111, 3), (0b1111 << 40, 4)], "fingerprint bigint, group bigint")
+    assert _links(near_duplicates._close_groups(nodes, PARTS, 4)) == [(1, 2), (1, 4)]
+
+
+def test_blocks_of_fingerprints_are_not_gathered_in_one_place(spark):
+    nodes = spark.createDataFrame([(0, 1, 9), (0b111, 2, 1), (0b11111111, 3, 1)], "fingerprint bigint, id bigint, n bigint")
+    assert _links(near_duplicates._close_to_commonest(nodes, PARTS, 4)) == [(2, 1)]
+
+
 def test_contamination(spark, docs, none):
     items = [(1, prose(50, 30)), (2, prose(51, 20)), (3, "tiny item"), (4, None), (5, "")]
     bench = spark.createDataFrame(items, "item_id bigint, text string")
