@@ -26,7 +26,7 @@ from odflows.sources.tables import read_table
 WORD = re.compile(r"[^\W\d_]+")
 SLOTS = 1 << 16     # hashed features
 STRETCH = 64        # words that are worked on one after the other; stretches go side by side
-BLOCK = 2_000_000   # characters labelled at a time, which bounds the memory of a task
+BLOCK = 1_000_000   # characters labelled at a time, which bounds the memory of a task
 UNKNOWN = "und"
 
 

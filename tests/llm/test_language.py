@@ -49,3 +49,10 @@ def test_a_language_without_spaces_is_recognised(spark):
     # A long text is judged whole, not by how it begins.
     long = spark.createDataFrame([(" ".join(["かきくけこ"] * 20_000 + ["さしすせそ"] * 30_000),)], "text string")
     assert long.select(language.identify(model, F.col("text"))["lang"]).first()[0] == "even"
+
+
+def test_few_texts_are_labelled_at_a_time():
+    texts = ["made up words " * 10_000] * 20
+    groups = list(language._pieces(texts))
+    assert [i for rows, _ in groups for i in rows] == list(range(20))
+    assert max(sum(len(texts[i]) for i in rows) for rows, _ in groups) < 1_200_000
