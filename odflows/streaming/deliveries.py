@@ -34,20 +34,40 @@ def land(batch: DataFrame, batch_id: int, state_dir: str) -> None:
         .write.mode("overwrite").parquet(_path(state_dir, "landed", f"batch={batch_id}"))
 
 
+def _landed_for(spark: SparkSession, batch_id: int, state_dir: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """The keys of a landed batch, and all rows landed for them up to this batch.
+
+    Most keys are new or come again soon. So the keys that came before are looked up in the narrow
+    lists of touched keys and stored, and only the batches that hold one of them are read again. Their
+    rows are not moved as long as the stored keys are few enough to be broadcast.
+    """
+    new = spark.read.parquet(_path(state_dir, "landed", f"batch={batch_id}")).where(F.col(key).isNotNull())
+    keys = new.select(key).distinct()
+    touched = read_or_none(spark, _path(state_dir, "touched"))
+    if touched is None:
+        return keys, new
+    path = _path(state_dir, "again", f"batch={batch_id}")
+    (touched.where(F.col("batch_id") < batch_id).join(keys, key, "left_semi")
+     .groupBy(key).agg(F.collect_set("batch_id").alias("batches")).write.mode("overwrite").parquet(path))
+    again = spark.read.parquet(path)
+    batches = sorted(r[0] for r in again.select(F.explode("batches")).distinct().collect())
+    if not batches:
+        return keys, new
+    earlier = spark.read.parquet(*[_path(state_dir, "landed", f"batch={n}") for n in batches])
+    return keys, new.unionByName(earlier.join(again.select(key), key, "left_semi"))
+
+
 def recompute(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, key: str,
               compute: Callable[[DataFrame], DataFrame]) -> None:
     """Land the batch, then recompute every key it touched from all rows landed for it."""
     land(batch, batch_id, state_dir)
-    landed = spark.read.parquet(_path(state_dir, "landed"))
-    touched = batch.select(key).distinct()
-    rows = landed.join(touched, key, "left_semi").drop("batch_id")
-    result = compute(rows)
-    keys = touched.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    keys, rows = _landed_for(spark, batch_id, state_dir, key)
+    compute(rows.drop("batch_id")).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+        .write.mode("overwrite").parquet(_path(state_dir, "results", f"batch={batch_id}"))
     # An explicit list of touched keys, so that a key whose result became empty is recorded too.
     # It is written last: until then readers keep the keys' earlier results.
-    result.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-        .write.mode("overwrite").parquet(_path(state_dir, "results", f"batch={batch_id}"))
-    keys.write.mode("overwrite").parquet(_path(state_dir, "touched", f"batch={batch_id}"))
+    keys.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+        .write.mode("overwrite").parquet(_path(state_dir, "touched", f"batch={batch_id}"))
 
 
 def current(spark: SparkSession, state_dir: str, key: str, schema) -> DataFrame:
