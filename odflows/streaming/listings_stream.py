@@ -58,15 +58,18 @@ def incremental_listing_ingest(spark: SparkSession, job_pages: DataFrame, state_
     """
     base = state_dir.rstrip("/")
     log = dv.read_or_none(spark, f"{base}/commits")
-    committed = [] if log is None else sorted({r["n"] for r in log.select("n").collect()})
-    waiting = job_pages.withColumn("_batch", F.date_format(F.col(batch_column), batch_format))
+    commits = [] if log is None else log.select("n", "label").collect()
+    committed, known = sorted({r["n"] for r in commits}), {r["label"] for r in commits}
+    dated = job_pages.withColumn("_batch", F.date_format(F.col(batch_column), batch_format))
+    waiting = dated
     if committed:
         landed = spark.read.parquet(*[f"{base}/landed/batch={n}" for n in committed])
-        waiting = waiting.join(landed.select("fetch_id").distinct(), "fetch_id", "left_anti").select(waiting.columns)
+        waiting = dated.join(landed.select("fetch_id").distinct(), "fetch_id", "left_anti").select(dated.columns)
     labels = [r["_batch"] for r in waiting.select("_batch").distinct().orderBy("_batch").collect()]
     first = committed[-1] + 1 if committed else 0
     for n, label in enumerate(labels[:max_batches], first):
-        batch = waiting.filter(F.col("_batch") == label).drop("_batch")
+        # Only an old label has pages that have landed, so the pages of a new one need no comparison.
+        batch = (waiting if label in known else dated).filter(F.col("_batch") == label).drop("_batch")
         dv.recompute(spark, batch, n, state_dir, "crawl_id", crawl_listings)
         dv.current(spark, state_dir, "crawl_id", LISTING_SCHEMA).write.mode("overwrite") \
             .parquet(f"{table_path.rstrip('/')}/v{n:06d}")
