@@ -5,6 +5,7 @@ fixed length that also starts in a document with a smaller doc_id. Sorting every
 suffix would move many times the size of the corpus, so suffixes are grouped by an
 anchor, the least hash of the short strings in their first bytes. Equal strings have
 equal anchors, so only suffixes whose anchor occurs in several documents are moved.
+Of a stretch that several documents of a batch share, only the first is moved; the others repeat it for certain.
 They are range-partitioned by anchor with sampled splitters, each partition is sorted, and
 the suffixes of an anchor are sorted by their leading bytes, eight at a time. Only anchors with
 too many different suffixes for one partition or batch are compared across these boundaries.
@@ -124,11 +125,17 @@ def _compare(split: set[int]):
     """Mark suffixes that an earlier document has too (their bytes are then left out).
 
     The suffixes of an anchor are compared once all have been read. Anchors that lie in several
-    partitions (`split`) or have too many suffixes to be held are handed on as they are.
+    partitions (`split`) or have too many suffixes to be held are handed on as they are, and so are
+    rows without bytes, which are known to be repeats.
     """
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         apart, last, held = set(split), None, None
         for frame in frames:
+            known = frame.bytes.isna()
+            yield frame[known]
+            frame = frame[~known]
+            if not len(frame):
+                continue
             copy, last = _copies(frame, last)
             yield frame[copy].assign(bytes=None)
             own = frame[~copy] if held is None else pd.concat([held, frame[~copy]])
@@ -168,16 +175,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     shared = materialize(texts.select("doc_id", F.explode(_text_anchors("text")).alias("anchor")).groupBy("anchor")
-                         .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("docs"))
-                         .where("low < high").select("anchor", "docs"), "anchors")
+                         .agg(F.count("*").alias("docs")).where("docs > 1"), "anchors")
     splitters = _splitters(shared)
     names, times = np.unique(splitters, return_counts=True)
     table = docs.sparkSession.sparkContext.broadcast(key_filter(shared, "anchor"))
 
     def suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = []
+            rows, first = [], {}
+            frame = frame.sort_values("doc_id")
             for doc_id, text in zip(frame.doc_id, frame.text, strict=True):
+                repeats = []
                 for offset, part in _slices(text):
                     anchor = anchors(part)
                     change = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
@@ -190,8 +198,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     # The documents of an anchor that is several boundaries are dealt over the partitions between them.
                     home = end - doc_id % np.maximum(1, end - np.searchsorted(splitters, name))
                     for a, b, name, to in zip(start[kept].tolist(), stop[kept].tolist(), name.tolist(), home.tolist(), strict=True):
-                        rows += [(to, name, doc_id, offset + i, min(b, i + SPAN) - i, data[i:min(b, i + SPAN) + LENGTH - 1])
-                                 for i in range(a, b, SPAN)]
+                        for i in range(a, b, SPAN):
+                            count = min(b, i + SPAN) - i
+                            stretch = data[i:i + count + LENGTH - 1]
+                            if not first.setdefault(stretch, doc_id) < doc_id:
+                                rows.append((to, name, doc_id, offset + i, count, stretch))
+                            elif repeats and sum(repeats[-1]) == offset + i:
+                                repeats[-1][1] += count
+                            else:
+                                repeats.append([offset + i, count])
+                rows += [(doc_id % (len(splitters) + 1), 0, doc_id, at, count, None) for at, count in repeats]
             yield pd.DataFrame(rows, columns=["home", "anchor", "doc_id", "at", "count", "bytes"])
 
     sorted_suffixes = (texts.mapInPandas(suffixes, f"home int, {SUFFIXES}").repartitionById(len(splitters) + 1, "home")

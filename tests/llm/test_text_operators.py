@@ -105,6 +105,15 @@ def test_repeats_of_a_common_line_and_of_a_very_long_text(spark, monkeypatch, pa
         assert (want == got).all()
 
 
+def test_a_passage_shared_within_a_batch_has_few_spans(spark):
+    passage = prose(72, 1000)
+    corpus = spark.createDataFrame([(i, f"{i} {passage}") for i in range(40)], "doc_id bigint, text string").coalesce(1)
+    spans = {r.doc_id: r.spans for r in repeated_passages.repeated_spans(corpus).collect()}
+    assert sorted(spans) == list(range(1, 40))
+    # Only the strings at the passage's start, compared with what stands before it, have spans of their own.
+    assert all(len(x) <= repeated_passages.SPAN + 1 and max(s.stop for s in x) == len(f"{i} {passage}") for i, x in spans.items())
+
+
 def test_near_duplicate_groups(docs, by_id, none):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
     rows = near_duplicates.near_duplicate_groups(docs).collect()
