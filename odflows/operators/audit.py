@@ -25,10 +25,9 @@ def nfc_fold(keys: pd.Series) -> pd.Series:
 
 def state_name_audit(migration: DataFrame, listings: DataFrame, estimates: DataFrame,
                      provinces: DataFrame) -> DataFrame:
-    keyed = (migration.select(F.lit("census").alias("source"), F.lit("origin").alias("role"),
-                              F.col("origin").alias("key"))
-             .unionByName(migration.select(F.lit("census").alias("source"), F.lit("destination").alias("role"),
-                                           F.col("destination").alias("key")))
+    # Both keys of a move are taken from one pass over the migration rows.
+    ends = F.array(*[F.struct(F.lit(role).alias("role"), F.col(role).alias("key")) for role in ("origin", "destination")])
+    keyed = (migration.select(F.lit("census").alias("source"), F.inline(ends))
              .unionByName(listings.select(F.lit("listings").alias("source"), F.lit("state").alias("role"),
                                           F.col("state").alias("key")))
              .unionByName(estimates.select(F.lit("estimates").alias("source"), F.lit("state").alias("role"),

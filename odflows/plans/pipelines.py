@@ -57,7 +57,7 @@ def write_migration(lines: DataFrame, out_dir: str, reasons: list[str] | None =
     spark = lines.sparkSession
     # Lines are parsed once, into a folder of their own, and both tables are taken from there.
     parsed = _join(fresh_dir(spark, "census-parsed"), "lines")
-    cs.store_lines(cs.parse_lines(lines, materialize(cs.header_positions(lines), "census-headers")), parsed, reasons)
+    cs.store_lines(cs.parse_lines(lines), parsed, reasons)
     cs.stored_rejects(spark, parsed).write.mode("overwrite").parquet(_join(out_dir, "quarantine", "census_lines"))
     cs.stored_migration(spark, parsed).write.mode("overwrite").parquet(_join(out_dir, "migration"))
     return spark.read.parquet(_join(out_dir, "migration"))

@@ -3,9 +3,9 @@
 Each file's first line is its header. Headers differ between files in case,
 spacing, underscores and column order, so every data line is parsed with the
 names of its own file's header. Parsing is a map-side expression over the
-lines; the only exchange is the join of the lines to their (one row per file)
-header, which Spark broadcasts while the header table is small and plans as a
-sort-merge join when it is not.
+lines. The headers (one row per file) are stored first, so Spark knows their
+size when it plans their join with the lines: while they are small they are
+broadcast, and no line moves.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from odflows.functions.csvtext import is_decimal, missing_to_null, normalize_name, split_fields
 from odflows.functions.once import with_computed
+from odflows.sources.tables import materialize
 
 ORIGIN = "state_of_last_residence"
 DESTINATION = "state_of_enumeration"
@@ -70,19 +71,17 @@ def header_positions(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every data line of every file, parsed with its file's header.
 
-    `headers` are the stored `header_positions` of the lines. Their size is known before the join
-    is planned, so a small table is broadcast without moving any line; by default they are worked
-    out as part of the query.
+    `headers` are the stored `header_positions` of the lines, by default worked out and stored here.
 
     `status` is null for a loadable line and otherwise the first reason that
     applies: 'file_rejected', 'field_count' or 'not_numeric'. Lines that are
     empty, or the header itself, are not data lines and are left out.
     """
     # Column positions are looked up once per file, in the header table (one row per file). The join
-    # is left to Spark: the header table's size is known once it is built, so it is
-    # broadcast when small, and otherwise joined with skew splitting, so a file holding most lines
-    # never lands in one task.
-    headers = header_positions(lines) if headers is None else headers
+    # is left to Spark: a stored table's size is known, so it is broadcast when small, and otherwise
+    # joined with skew splitting. A join planned before the size is known would first move all lines
+    # by file, and a file holding most lines would fill one task.
+    headers = materialize(header_positions(lines), "census-headers") if headers is None else headers
     data = lines.filter((F.col("line_no") != 1) & (F.col("line") != ""))
     joined = (data.join(headers, "source_file", "left")
               .withColumn("accepted", F.coalesce("accepted", F.lit(False)))

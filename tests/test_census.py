@@ -106,3 +106,16 @@ def test_stored_lines_give_the_same_rows_and_rejects(spark, out_dir):
         cs.store_lines(cs.parse_lines(some, cs.header_positions(some)), f"{out_dir}/{name}")
         assert rows(cs.stored_migration(spark, f"{out_dir}/{name}")) == rows(cs.load_work_migration(some))
         assert rows(cs.stored_rejects(spark, f"{out_dir}/{name}")) == rows(cs.census_reject_lines(some))
+
+
+def test_lines_are_not_moved_to_meet_their_headers(spark, out_dir):
+    header = "State of Last Residence,State of Enumeration,Persons"
+    lines_df(spark, {"a.csv": [header, *[f"A{i},B{i * i},{i}" for i in range(20_000)]]}).write.parquet(f"{out_dir}/lines")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # the lines are larger, as large tables are by default
+    try:
+        parsed = cs.parse_lines(spark.read.parquet(f"{out_dir}/lines"))
+        plan = parsed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert parsed.where("status is null").count() == 20_000
