@@ -24,9 +24,14 @@ PART_SCHEMA = "source_file string, origin string, destination string, migrants d
 
 
 def file_route_sums(lines: DataFrame) -> DataFrame:
-    """Route sums per census file (the unit that is recomputed)."""
-    migration = cs.load_work_migration(lines.dropDuplicates(["line_id"]))
-    return (migration.filter(F.col("origin").isNotNull() & F.col("destination").isNotNull())
+    """Route sums per census file (the unit that is recomputed).
+
+    Redelivered lines are dropped once they are parsed: only the few columns of work moves change place.
+    """
+    moves = (cs.work_filter(cs.parse_lines(lines))
+             .filter(F.col("origin").isNotNull() & F.col("destination").isNotNull())
+             .select("line_id", "source_file", "origin", "destination", "persons"))
+    return (moves.dropDuplicates(["line_id"])
             .groupBy("source_file", "origin", "destination")
             .agg(F.sum("persons").alias("migrants")))
 

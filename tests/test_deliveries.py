@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from odflows.streaming import deliveries as dv
+from odflows.streaming.census_stream import LINE_SCHEMA, file_route_sums
 from tests.conftest import rows
 
 
@@ -40,3 +41,13 @@ def test_a_repeated_batch_counts_once(spark, out_dir):
     for n in (0, 1, 1):
         dv.recompute(spark, batch, n, out_dir, "key", count)
     assert rows(dv.current(spark, out_dir, "key", None), "key", "n") == [(1, 2), (2, 2)]
+
+
+def test_only_columns_of_parsed_moves_are_shuffled(spark):
+    lines = [(1, "a.csv", 1, "State of Last Residence,State of Enumeration,Persons"), (2, "a.csv", 2, "A,B,5"),
+             (2, "a.csv", 2, "A,B,5"), (3, "a.csv", 3, "A,B,7")]
+    sums = file_route_sums(spark.createDataFrame(lines, LINE_SCHEMA))
+    plan = sums._jdf.queryExecution().executedPlan().toString().splitlines()
+    first = max(i for i, step in enumerate(plan) if "hashpartitioning(line_id" in step)
+    assert any("Generate" in step for step in plan[first:])  # lines are parsed before the exchange
+    assert rows(sums) == [("a.csv", "A", "B", 12.0)]
