@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from odflows.functions.jsontext import json_object
 from odflows.functions.once import with_computed
+from odflows.sources.tables import materialize
 
 DEFAULT_MAX_PAGES = 5
 LATE_AFTER_SECONDS = 3600
@@ -220,10 +221,10 @@ def parsed_verdicts(parsed: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> Da
 def parsed_listings(parsed: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
     """Listings of the kept pages, as `ingest_listings_detailed` gives them.
 
-    The verdict comes first, from page columns alone. The listings then meet the numbers of the
+    The verdict comes first, from page columns alone. The listings then meet the stored numbers of the
     kept landed rows: where these are few they are broadcast and no listing moves, else each moves once.
     """
-    kept = parsed_verdicts(parsed, max_pages).where("kept").select("copy")
+    kept = materialize(parsed_verdicts(parsed, max_pages).where("kept").select("copy"), "kept-pages")
     return (parsed.where("pos is not null").join(kept, "copy", "left_semi")
             .select(*LISTING_COLUMNS, "page", "requested_at"))
 

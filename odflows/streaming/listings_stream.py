@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from odflows.operators.flows import openings_by_state
 from odflows.sources import job_pages as jp
+from odflows.sources.tables import fresh_dir
 from odflows.streaming import deliveries as dv
 
 PAGE_SCHEMA = T.StructType([
@@ -28,7 +29,9 @@ LISTING_SCHEMA = ("fetch_id bigint, pos int, crawl_id bigint, state string, list
 
 
 def crawl_listings(pages: DataFrame, max_pages: int = jp.DEFAULT_MAX_PAGES) -> DataFrame:
-    return jp.ingest_listings(pages, max_pages)
+    """The listings of some crawls. Pages are parsed into a stored table first, so that only their verdicts are shuffled."""
+    parsed = jp.parse_pages(pages, f"{fresh_dir(pages.sparkSession, 'crawl-pages')}/pages")
+    return jp.parsed_listings(parsed, max_pages).select(*jp.LISTING_COLUMNS)
 
 
 def listings_stream_ingest(spark: SparkSession, deliveries_dir: str, state_dir: str, table_path: str,

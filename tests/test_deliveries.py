@@ -1,9 +1,12 @@
 """Batches are recomputed from all rows of their keys, without reading or moving the others."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import functions as F
 
 from odflows.streaming import deliveries as dv
 from odflows.streaming.census_stream import LINE_SCHEMA, file_route_sums
+from odflows.streaming.listings_stream import PAGE_SCHEMA, crawl_listings
 from tests.conftest import rows
 
 
@@ -51,3 +54,12 @@ def test_only_columns_of_parsed_moves_are_shuffled(spark):
     first = max(i for i, step in enumerate(plan) if "hashpartitioning(line_id" in step)
     assert any("Generate" in step for step in plan[first:])  # lines are parsed before the exchange
     assert rows(sums) == [("a.csv", "A", "B", 12.0)]
+
+
+def test_listings_of_a_batch_are_not_shuffled(spark):
+    at = datetime(2026, 1, 1, tzinfo=timezone.utc)
+    first = (1, 1, "A", 1, 200, '{"results": [{"id": "x", "title": "made-up title"}, {"id": "y"}]}', at, at)
+    pages = [first, first, (2, 1, "A", 3, 200, '{"results": [{"id": "z"}]}', at, at)]  # page 2 is missing
+    listings = crawl_listings(spark.createDataFrame(pages, PAGE_SCHEMA))
+    assert "hashpartitioning" not in listings._jdf.queryExecution().executedPlan().toString()
+    assert rows(listings, "fetch_id", "pos", "listing_id") == [(1, 0, "x"), (1, 1, "y")]
