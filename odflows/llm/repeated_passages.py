@@ -28,6 +28,7 @@ LENGTH = 50          # bytes of a repeated string
 SHORT = 24           # bytes hashed for the anchors
 SPAN = LENGTH - SHORT + 1
 SLICE = 1 << 20      # bytes of a text looked at together
+TOGETHER = 1 << 23   # characters of texts whose copies of a stretch are settled before they are moved
 PART = 500_000       # anchors of texts meant for one partition
 SAMPLE = 100         # sampled anchors a partition, from which its boundaries are taken
 HELD = 10_000        # stretches of an anchor that are kept from one batch to the next
@@ -99,7 +100,7 @@ def _copies(frame: pd.DataFrame, last: tuple[bytes, int] | None) -> tuple[np.nda
 
 
 def _repeats(own: pd.DataFrame) -> pd.DataFrame:
-    """The single suffixes that an earlier document has too, for all stretches of some anchors."""
+    """The suffixes that an earlier document has too, for all stretches of some anchors."""
     if not len(own):
         return own
     data = np.frombuffer(b"".join(own.bytes), np.uint8)
@@ -116,9 +117,12 @@ def _repeats(own: pd.DataFrame) -> pd.DataFrame:
     first[1:] = group[order][1:] != group[order][:-1]
     least = np.empty(len(order), dtype=np.int64)
     least[order] = docs[order][np.flatnonzero(first)[first.cumsum() - 1]]
-    later = docs > least
-    return pd.DataFrame({"anchor": 0, "doc_id": docs[later], "at": own["at"].to_numpy()[row][later] + within[later],
-                         "count": 1, "bytes": None})
+    later = np.flatnonzero(docs > least)
+    # Neighbours in a stretch go on together.
+    run = np.flatnonzero((np.diff(later, prepend=-2) != 1) | (within[later] == 0))
+    start = later[run]
+    return pd.DataFrame({"anchor": 0, "doc_id": docs[start], "at": own["at"].to_numpy()[row[start]] + within[start],
+                         "count": np.diff(run, append=len(later)), "bytes": None})
 
 
 def _compare(split: set[int]):
@@ -151,6 +155,13 @@ def _compare(split: set[int]):
     return compare
 
 
+def _batches(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Cut rows of texts into batches of about TOGETHER characters, so that a task's memory does not grow with the texts."""
+    size = np.array([len(x or "") for x in frame.text], dtype=np.int64)
+    for _, batch in frame.groupby((size.cumsum() - size) // TOGETHER):
+        yield batch
+
+
 def _splitters(shared: DataFrame) -> np.ndarray:
     """Boundaries between partitions of about PART anchors of texts, from a sample weighted by their number.
 
@@ -181,9 +192,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     table = docs.sparkSession.sparkContext.broadcast(key_filter(shared, "anchor"))
 
     def suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in (batch for frame in frames for batch in _batches(frame.sort_values("doc_id"))):
             rows, first = [], {}
-            frame = frame.sort_values("doc_id")
             for doc_id, text in zip(frame.doc_id, frame.text, strict=True):
                 repeats = []
                 for offset, part in _slices(text):

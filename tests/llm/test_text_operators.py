@@ -6,6 +6,7 @@ from collections import Counter
 from math import log
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,6 +106,22 @@ def test_repeats_of_a_common_line_and_of_a_very_long_text(spark, monkeypatch, pa
         assert (want == got).all()
 
 
+def test_texts_are_searched_in_batches_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "TOGETHER", 100)
+    frame = pd.DataFrame({"doc_id": range(7), "text": ["a" * 60, None, "b" * 60, "c" * 250, "", "d" * 30, "e" * 30]})
+    batches = list(repeated_passages._batches(frame))
+    assert [list(x.doc_id) for x in batches] == [[0, 1, 2], [3], [4, 5], [6]]
+    assert not list(repeated_passages._batches(frame[:0]))
+
+
+def test_neighbouring_repeats_of_a_stretch_go_on_as_one():
+    text = prose(73, 20).encode()
+    own = pd.DataFrame([(7, 1, 0, 20, text[:69]), (7, 2, 5, 20, text[:69]), (7, 3, 9, 10, text[5:64])],
+                       columns=["anchor", "doc_id", "at", "count", "bytes"])
+    found = repeated_passages._repeats(own)
+    assert found[["doc_id", "at", "count"]].values.tolist() == [[2, 5, 20], [3, 9, 10]]
+
+
 def test_a_passage_shared_within_a_batch_has_few_spans(spark):
     passage = prose(72, 1000)
     corpus = spark.createDataFrame([(i, f"{i} {passage}") for i in range(40)], "doc_id bigint, text string").coalesce(1)
