@@ -2,7 +2,7 @@
 
 Texts are split into words by the vocabulary's pattern, and each distinct word of a
 task's texts is encoded once: higher-order functions fold the ranked merges over
-the word's bytes, looking pairs up in a literal map of ranks. Texts stay in their
+the word's letters, looking pairs up in a literal map of ranks. Texts stay in their
 partition, so encoding needs no exchange.
 """
 
@@ -13,11 +13,12 @@ import hashlib
 import heapq
 import json
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import count, islice, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,12 @@ WORD = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p{N}
 BLOCK = 1_000_000    # characters of text whose new words are encoded together
 LONG = 48            # longer words (in bytes) are merged with a heap, as folding takes time with the square of the length
 VOCABULARY = 500_000  # distinct words that a task remembers before it starts anew
-RANK_BITS = 20
+RANK_BITS = 20       # a rank and two tokens fit in one bigint
 
-BLOCK_SCHEMA = "keys array<bigint>, sizes array<int>, codes array<int>, start int, words array<array<int>>, known array<array<int>>"
+EDGE = 0xFF          # a byte that UTF-8 never has
+
+BLOCK_SCHEMA = "keys array<bigint>, sizes array<int>, codes array<int>, start int, words array<array<bigint>>, known array<array<int>>"
+TEXT_SCHEMA = "doc_id bigint, token_ids array<int>, ids_sha256 string"
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -51,17 +55,21 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 class RankMap:
     """The ranks of joined pairs of tokens as literals of the query, found without a search.
 
-    A pair is numbered left * n + right and stands at (number + shift) mod the table's size,
-    where the shift depends on the number's group. The shifts are chosen so that no two pairs
-    share a place. Each place holds the pair's number beside the rank, to tell other pairs apart.
+    A pair is numbered by its two tokens, left and right, and stands at (number + shift) mod the
+    table's size, where the shift depends on the number's group. The shifts are chosen so that no two
+    pairs share a place. Each place holds the pair's number beside the rank, to tell other pairs apart.
+
+    While a word is merged, it is an array of its pairs, each below its rank (in the higher bits). The
+    word's first and last token also form a pair with its edge, which no token joins.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        if len(ranks) > 1 << RANK_BITS or any(bytes([i]) not in ranks for i in range(256)):
-            raise ValueError("the vocabulary must hold every single byte and at most 2^20 tokens")
-        self._n = max(ranks.values()) + 1
-        self._groups = self._n + 1
-        pairs = [(ranks[token[:i]] * self._n + ranks[token[i:]], rank) for token, rank in ranks.items()
+        edge = max(ranks.values(), default=0) + 1
+        if edge >= 1 << RANK_BITS or any(bytes([i]) not in ranks for i in range(256)):
+            raise ValueError("the vocabulary must hold every single byte, and its ranks must be below 2^20 - 1")
+        self._bits = bits = edge.bit_length()
+        self._groups = edge + 1
+        pairs = [(ranks[token[:i]] << bits | ranks[token[i:]], rank) for token, rank in ranks.items()
                  for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
         # One more than a multiple of the groups: two pairs never agree in both group and place.
         self._size = self._groups * (2 * len(pairs) // self._groups + 2) + 1
@@ -77,51 +85,44 @@ class RankMap:
             shifts[group] = shift
             for number, rank in members:
                 at = (number + shift) % self._size
-                free[at], table[at] = 0, number << RANK_BITS | rank
-        self._map = F.from_json(F.lit(json.dumps({"shifts": shifts, "ranks": table, "letters": [ranks[bytes([i])] for i in range(256)]})),
-                                "shifts array<bigint>, ranks array<bigint>, letters array<bigint>")
+                free[at], table[at] = 0, number << bits | rank
+        self._map = F.from_json(F.lit(json.dumps({"shifts": shifts, "ranks": table})), "shifts array<bigint>, ranks array<bigint>")
+        # The pairs of single bytes. EDGE stands for the edge of a word.
+        letters = np.array([edge if i == EDGE else ranks[bytes([i])] for i in range(256)], dtype=np.int64)
+        rank = np.array([[ranks.get(bytes([i, j]), 1 << bits) if EDGE not in (i, j) else 1 << bits for j in range(256)] for i in range(256)])
+        self.letters = (rank << 2 * bits) + (letters[:, None] << bits) + letters
 
     def merge(self, words: Column) -> Column:
-        """The token ids of each word; null words stay null. A word is an array of its bytes.
+        """The token ids of each word, given as the array of its pairs of letters.
 
         The map is bound to a name first: each mention of a literal is a copy of it in every task.
         """
-        return _let(self._map, lambda known: F.transform(words, lambda word: F.when(word.isNotNull(), self._merge(word, known))))
+        return _let(self._map, lambda known: F.transform(words, lambda word: self._merge(word, known)))
 
     def _merge(self, word: Column, known: Column) -> Column:
-        """Join the pair of neighbours with the lowest rank until no pair has one.
-
-        Each token is kept with the rank of the pair that it begins, the rank in the higher bits. A
-        merge only changes the ranks of the merged token and of the one before it.
-        """
-        none = 1 << RANK_BITS
-
-        def token(part: Column) -> Column:
-            return part.bitwiseAND(none - 1)
+        """Join the pair with the lowest rank until no pair has one. A merge only changes the pairs before and after it."""
+        bits = self._bits
+        none, token = 1 << bits, (1 << bits) - 1
 
-        def with_rank(left: Column, right: Column) -> Column:
-            pair = left * self._n + right
+        def with_rank(pair: Column) -> Column:
             at = (F.get(known["shifts"], (pair % self._groups).cast("int")) + pair) % self._size
-            rank = F.get(known["ranks"], at.cast("int")).bitwiseXOR(F.shiftleft(pair, RANK_BITS))
-            # The last token has no pair: its rank is null, which least() passes over.
-            return F.shiftleft(F.least(rank, F.lit(none)), RANK_BITS) + left
+            rank = F.get(known["ranks"], at.cast("int")).bitwiseXOR(F.shiftleft(pair, bits))
+            return F.shiftleft(F.least(rank, F.lit(none)), 2 * bits) + pair
 
         def joined(parts: Column, low: Column) -> Column:
-            new = F.shiftright(low, RANK_BITS)
-
-            def moved(at: Column) -> Column:  # the pair's place, from 0
-                return F.transform(F.slice(parts, F.lit(1), F.size(parts) - 1), lambda part, i: F.when(i < at - 1, part)
-                                   .when(i > at, F.get(parts, i + 1))
-                                   .when(i == at, with_rank(new, token(F.get(parts, i + 2))))
-                                   .otherwise(with_rank(token(part), new)))
-            return _let((F.array_position(parts, low) - 1).cast("int"), moved)
+            new, at = F.shiftright(low, 2 * bits), low.bitwiseAND((1 << 2 * bits) - 1).cast("int")
+            before = F.get(parts, at - 1).bitwiseAND(token << bits) + new
+            after = F.get(parts, at + 1).bitwiseAND(token) + F.shiftleft(new, bits)
+            return F.concat(F.slice(parts, F.lit(1), at - 1), F.transform(F.array(before, after), with_rank),
+                            F.slice(parts, at + 3, F.size(parts)))
 
         def step(parts: Column, _: Column) -> Column:
-            return _let(F.array_min(parts), lambda low: F.when(low < none << RANK_BITS, joined(parts, low)).otherwise(parts))
+            # The lowest rank and its first place, from 0, in one number.
+            low = F.array_min(F.transform(parts, lambda pair, i: pair.bitwiseAND(-1 << 2 * bits) + i))
+            return _let(low, lambda low: F.when(low < none << 2 * bits, joined(parts, low)).otherwise(parts))
 
-        letters = F.transform(word, lambda byte: F.get(known["letters"], byte))
-        pairs = _let(letters, lambda ids: F.transform(ids, lambda x, i: with_rank(x, F.get(ids, i + 1))))
-        return F.transform(F.aggregate(word, pairs, step), lambda part: token(part).cast("int"))
+        return F.aggregate(word, word, step, lambda parts: F.transform(
+            F.slice(parts, F.lit(2), F.size(parts)), lambda part: F.shiftright(part, bits).bitwiseAND(token).cast("int")))
 
 
 def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -144,39 +145,53 @@ def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[x] for x in token if x]
 
 
-def _words(ranks: dict[bytes, int]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _rows(schema: str, *columns: pa.Array | list) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(x) if isinstance(x, list) else x for x in columns], names=[x.split()[0] for x in schema.split(", ")])
+
+
+def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
+
+
+def _words(ranks: dict[bytes, int], letters: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Number the words of blocks of texts; each word is sent on once, with the block that first has it.
 
-    Words that are tokens themselves and long words are encoded here (`known`), and are null in `words`.
+    Words that are tokens themselves and long words are encoded here (`known`); only the others are in `words`.
     """
     def encoded(word: bytes) -> list[int] | None:
         if word in ranks:
             return [ranks[word]]
         return merge_long(word, ranks) if len(word) > LONG else None
 
-    def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = regex.compile(WORD).findall
-        number: dict[str, int] = {}
+        number: dict[str, int] = defaultdict(count().__next__)
         keys, sizes, codes, start, held = [], [], [], 0, 0
 
-        def block() -> pd.DataFrame:
+        def block() -> pa.RecordBatch:
             new = [w.encode("utf-8", "replace") for w in islice(reversed(number), len(number) - start)][::-1]
             ids = [encoded(w) for w in new]
-            return pd.DataFrame({"keys": [keys], "sizes": [sizes], "codes": [np.concatenate(codes)], "start": [start],
-                                 "words": [[list(w) if x is None else None for w, x in zip(new, ids, strict=True)]],
-                                 "known": [[x for x in ids if x is not None]]})
-
-        for frame in frames:
-            for key, text in zip(frame.iloc[:, 0], frame.iloc[:, 1], strict=True):
-                found = find(text or "")
-                keys.append(key)
+            edge = bytes([EDGE])
+            signs = np.frombuffer(edge + b"".join(w + edge for w, x in zip(new, ids, strict=True) if x is None), np.uint8)
+            words = _lists(np.diff(np.flatnonzero(signs == EDGE)), letters[signs[:-1], signs[1:]])
+            one = np.ones(1, np.int64)
+            return _rows(BLOCK_SCHEMA, pa.array([keys], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int32())),
+                         _lists(one * sum(sizes), np.concatenate(codes)), pa.array([start], pa.int32()),
+                         pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words),
+                         pa.array([ids], pa.list_(pa.list_(pa.int32()))))
+
+        for batch in batches:
+            for key, text in zip(batch.column(0), batch.column(1), strict=True):
+                text = text.as_py() or ""
+                found = find(text)
+                keys.append(key.as_py())
                 sizes.append(len(found))
-                codes.append(np.fromiter((number.setdefault(w, len(number)) for w in found), np.int32, len(found)))
-                held += len(text or "")
+                codes.append(np.fromiter(map(number.__getitem__, found), np.int32, len(found)))
+                held += len(text)
                 if held >= BLOCK:
                     yield block()
                     if len(number) > VOCABULARY:
-                        number.clear()
+                        number = defaultdict(count().__next__)
                     keys, sizes, codes, start, held = [], [], [], len(number), 0
         if keys:
             yield block()
@@ -184,29 +199,32 @@ def _words(ranks: dict[bytes, int]) -> Callable[[Iterator[pd.DataFrame]], Iterat
     return blocks
 
 
-def _texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Token ids of the texts of each block, put together from those of its words."""
     width = flat = None
-    for frame in frames:
-        for row in frame.itertuples():
-            known = iter(row.known)
-            ids = [next(known) if x is None else x for x in row.ids]
-            if row.start == 0:
-                width, flat = np.zeros(0, np.int64), np.zeros(0, np.int32)
-            width = np.concatenate([width, np.array([len(x) for x in ids], dtype=np.int64)])
-            flat = np.concatenate([flat, *ids]).astype(np.int32)
-            first = width.cumsum() - width
-            end = np.cumsum(row.sizes)
-            for low in range(0, len(row.keys), 256):
-                keys, at = row.keys[low:low + 256], end[low:low + 256]
-                codes = np.asarray(row.codes[at[0] - row.sizes[low]:at[-1]], dtype=np.int64)
-                counts = width[codes]
-                stop = counts.cumsum()
-                tokens = flat[np.arange(counts.sum()) + np.repeat(first[codes] - stop + counts, counts)]
-                cut = np.concatenate([[0], stop])[at - (at[0] - row.sizes[low])]
-                ids = np.split(tokens, cut[:-1])
-                yield pd.DataFrame({"doc_id": keys, "token_ids": ids,
-                                    "ids_sha256": [hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids]})
+    for keys, sizes, codes, start, known, ids in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+        if start.as_py() == 0:
+            width, flat = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        known, ids = known.values, ids.values
+        merged = known.is_null().to_numpy(zero_copy_only=False)
+        new = known.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+        new[merged] = ids.value_lengths().to_numpy()
+        tokens = np.empty(new.sum(), np.int32)
+        of_merged = np.repeat(merged, new)
+        tokens[of_merged], tokens[~of_merged] = ids.flatten().to_numpy(), known.flatten().to_numpy()
+        width, flat = np.concatenate([width, new]), np.concatenate([flat, tokens])
+        first = width.cumsum() - width
+        keys, sizes, codes = keys.values, sizes.values.to_numpy(), codes.values.to_numpy()
+        end = np.append(0, np.cumsum(sizes, dtype=np.int64))
+        for low in range(0, len(keys), 256):
+            at = end[low:low + 257]
+            words = codes[at[0]:at[-1]]
+            counts = width[words]
+            stop = np.append(0, counts.cumsum())
+            tokens = flat[np.arange(stop[-1]) + np.repeat(first[words] - stop[:-1], counts)]
+            cut = stop[at - at[0]]
+            digests = [hashlib.sha256(tokens[a:b].astype("<u4")).hexdigest() for a, b in pairwise(cut)]
+            yield _rows(TEXT_SCHEMA, keys[low:low + 256], _lists(np.diff(cut), tokens), digests)
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -216,9 +234,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Null and empty texts have no tokens. Special tokens are treated as ordinary text.
     """
     table = RankMap(ranks)
-    return (docs.select("doc_id", "text").mapInPandas(_words(ranks), BLOCK_SCHEMA)
+    return (docs.select("doc_id", "text").mapInArrow(_words(ranks, table.letters), BLOCK_SCHEMA)
             .select("keys", "sizes", "codes", "start", "known", table.merge(F.col("words")).alias("ids"))
-            .mapInPandas(_texts, "doc_id bigint, token_ids array<int>, ids_sha256 string"))
+            .mapInArrow(_texts, TEXT_SCHEMA))
 
 
 def decode(token_ids: Column, ranks: dict[bytes, int]) -> Column:

@@ -194,6 +194,26 @@ def test_byte_bpe(docs, by_id, none):
     assert byte_bpe.encode(none, ranks).count() == 0
 
 
+def test_byte_bpe_joins_the_first_of_the_lowest_pairs(spark):
+    # A vocabulary made up of random strings, so that the same token can come from different neighbours.
+    rng = np.random.default_rng(8)
+    tokens = dict.fromkeys([bytes([i]) for i in range(256)])
+    tokens.update(dict.fromkeys(bytes(rng.choice(list(b"abc"), size)) for size in rng.integers(2, 6, 150)))
+    ranks = dict(zip(tokens, rng.permutation(len(tokens)).tolist(), strict=True))
+    texts = ["".join(rng.choice(list("abc"), size)) for size in rng.integers(1, 40, 400)]
+
+    def merged(text):
+        parts = [text[i:i + 1] for i in range(len(text))]
+        while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in ranks]:
+            i = min(pairs)[1]
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return [ranks[x] for x in parts]
+
+    got = byte_bpe.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), ranks).collect()
+    assert {r.doc_id: list(r.token_ids) for r in got} == {
+        i: [ranks[t.encode()]] if t.encode() in ranks else merged(t.encode()) for i, t in enumerate(texts)}
+
+
 @pytest.mark.parametrize("chunk", [language_model.CHUNK, 500])
 def test_language_model_scores(spark, docs, by_id, none, monkeypatch, chunk):
     monkeypatch.setattr(language_model, "CHUNK", chunk)
