@@ -28,11 +28,12 @@ from odflows.sources.tables import read_table
 # Unicode white space, written out because regular expression libraries differ on control characters.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Contractions, letters, numbers and other signs, each with at most one space before them; then white space.
-WORD = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p{N}]+|["
+WORD = (r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p{N}]+|["
         + SPACE + r"]+(?![^" + SPACE + r"])|[" + SPACE + r"]+")
 BLOCK = 1_000_000    # characters of text whose new words are encoded together
 LONG = 48            # longer words (in bytes) are merged with a heap, as folding takes time with the square of the length
 VOCABULARY = 500_000  # distinct words that a task remembers before it starts anew
+PLACE_BITS = 6       # enough for the places in a word of LONG bytes and its edges
 RANK_BITS = 20       # a rank and two tokens fit in one bigint
 
 EDGE = 0xFF          # a byte that UTF-8 never has
@@ -59,15 +60,15 @@ class RankMap:
     table's size, where the shift depends on the number's group. The shifts are chosen so that no two
     pairs share a place. Each place holds the pair's number beside the rank, to tell other pairs apart.
 
-    While a word is merged, it is an array of its pairs, each below its rank (in the higher bits). The
-    word's first and last token also form a pair with its edge, which no token joins.
+    While a word is merged, it is an array of its tokens between two edges, which no token joins. Above
+    each token stand its place in the word and, in the highest bits, the rank of its pair with the next.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         edge = max(ranks.values(), default=0) + 1
         if edge >= 1 << RANK_BITS or any(bytes([i]) not in ranks for i in range(256)):
             raise ValueError("the vocabulary must hold every single byte, and its ranks must be below 2^20 - 1")
-        self._bits = bits = edge.bit_length()
+        self.bits = bits = edge.bit_length()
         self._groups = edge + 1
         pairs = [(ranks[token[:i]] << bits | ranks[token[i:]], rank) for token, rank in ranks.items()
                  for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
@@ -87,42 +88,45 @@ class RankMap:
                 at = (number + shift) % self._size
                 free[at], table[at] = 0, number << bits | rank
         self._map = F.from_json(F.lit(json.dumps({"shifts": shifts, "ranks": table})), "shifts array<bigint>, ranks array<bigint>")
-        # The pairs of single bytes. EDGE stands for the edge of a word.
+        # Single bytes below the rank of their pair with the next. EDGE stands for the edge of a word.
         letters = np.array([edge if i == EDGE else ranks[bytes([i])] for i in range(256)], dtype=np.int64)
         rank = np.array([[ranks.get(bytes([i, j]), 1 << bits) if EDGE not in (i, j) else 1 << bits for j in range(256)] for i in range(256)])
-        self.letters = (rank << 2 * bits) + (letters[:, None] << bits) + letters
+        self.letters = (rank << bits + PLACE_BITS) + letters[:, None]
 
     def merge(self, words: Column) -> Column:
-        """The token ids of each word, given as the array of its pairs of letters.
+        """The token ids of each word, given as the array of its letters.
 
         The map is bound to a name first: each mention of a literal is a copy of it in every task.
         """
         return _let(self._map, lambda known: F.transform(words, lambda word: self._merge(word, known)))
 
     def _merge(self, word: Column, known: Column) -> Column:
-        """Join the pair with the lowest rank until no pair has one. A merge only changes the pairs before and after it."""
-        bits = self._bits
+        """Join the first pair of the lowest rank until no pair has one. A merge only changes the ranks before and after it."""
+        bits, high = self.bits, self.bits + PLACE_BITS
         none, token = 1 << bits, (1 << bits) - 1
 
-        def with_rank(pair: Column) -> Column:
+        def with_rank(part: Column) -> Column:
+            """From a place and a pair of tokens: the first token, below its place and the pair's rank."""
+            pair = part.bitwiseAND((1 << 2 * bits) - 1)
             at = (F.get(known["shifts"], (pair % self._groups).cast("int")) + pair) % self._size
             rank = F.get(known["ranks"], at.cast("int")).bitwiseXOR(F.shiftleft(pair, bits))
-            return F.shiftleft(F.least(rank, F.lit(none)), 2 * bits) + pair
+            return F.shiftleft(F.least(rank, F.lit(none)), high) + F.shiftright(part, bits)
 
-        def joined(parts: Column, low: Column) -> Column:
-            new, at = F.shiftright(low, 2 * bits), low.bitwiseAND((1 << 2 * bits) - 1).cast("int")
-            before = F.get(parts, at - 1).bitwiseAND(token << bits) + new
-            after = F.get(parts, at + 1).bitwiseAND(token) + F.shiftleft(new, bits)
-            return F.concat(F.slice(parts, F.lit(1), at - 1), F.transform(F.array(before, after), with_rank),
-                            F.slice(parts, at + 3, F.size(parts)))
+        def joined(parts: Column, at: Column) -> Column:
+            low = F.get(parts, at - 1)
+            new = F.shiftright(low, high)
+            before = F.shiftleft(F.get(parts, at - 2).bitwiseAND((1 << high) - 1), bits) + new
+            after = F.shiftleft(low.bitwiseAND((1 << high) - none) + new, bits) + F.get(parts, at + 1).bitwiseAND(token)
+            return F.flatten(F.array(F.slice(parts, F.lit(1), at - 2), F.transform(F.array(before, after), with_rank),
+                                     F.slice(parts, at + 2, F.size(parts))))
 
         def step(parts: Column, _: Column) -> Column:
-            # The lowest rank and its first place, from 0, in one number.
-            low = F.array_min(F.transform(parts, lambda pair, i: pair.bitwiseAND(-1 << 2 * bits) + i))
-            return _let(low, lambda low: F.when(low < none << 2 * bits, joined(parts, low)).otherwise(parts))
+            low = F.array_min(parts)
+            return F.when(low < none << high, _let(F.array_position(parts, low).cast("int"), lambda at: joined(parts, at))).otherwise(parts)
 
-        return F.aggregate(word, word, step, lambda parts: F.transform(
-            F.slice(parts, F.lit(2), F.size(parts)), lambda part: F.shiftright(part, bits).bitwiseAND(token).cast("int")))
+        # Besides the edges, at least two tokens are left, as the word is no token itself.
+        return F.aggregate(F.slice(word, F.lit(5), F.size(word)), word, step, lambda parts: F.transform(
+            F.slice(parts, F.lit(2), F.size(parts) - 2), lambda part: part.bitwiseAND(token).cast("int")))
 
 
 def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -153,7 +157,7 @@ def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
 
 
-def _words(ranks: dict[bytes, int], letters: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _words(ranks: dict[bytes, int], letters: np.ndarray, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Number the words of blocks of texts; each word is sent on once, with the block that first has it.
 
     Words that are tokens themselves and long words are encoded here (`known`); only the others are in `words`.
@@ -171,9 +175,12 @@ def _words(ranks: dict[bytes, int], letters: np.ndarray) -> Callable[[Iterator[p
         def block() -> pa.RecordBatch:
             new = [w.encode("utf-8", "replace") for w in islice(reversed(number), len(number) - start)][::-1]
             ids = [encoded(w) for w in new]
+            merged = [w for w, x in zip(new, ids, strict=True) if x is None]
             edge = bytes([EDGE])
-            signs = np.frombuffer(edge + b"".join(w + edge for w, x in zip(new, ids, strict=True) if x is None), np.uint8)
-            words = _lists(np.diff(np.flatnonzero(signs == EDGE)), letters[signs[:-1], signs[1:]])
+            signs = np.frombuffer(b"".join(edge + w + edge for w in merged) + edge, np.uint8)
+            lengths = np.array([len(w) + 2 for w in merged], np.int64)
+            places = np.arange(len(signs) - 1) - np.repeat(lengths.cumsum() - lengths, lengths)
+            words = _lists(lengths, letters[signs[:-1], signs[1:]] + (places << bits))
             one = np.ones(1, np.int64)
             return _rows(BLOCK_SCHEMA, pa.array([keys], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int32())),
                          _lists(one * sum(sizes), np.concatenate(codes)), pa.array([start], pa.int32()),
@@ -234,7 +241,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Null and empty texts have no tokens. Special tokens are treated as ordinary text.
     """
     table = RankMap(ranks)
-    return (docs.select("doc_id", "text").mapInArrow(_words(ranks, table.letters), BLOCK_SCHEMA)
+    return (docs.select("doc_id", "text").mapInArrow(_words(ranks, table.letters, table.bits), BLOCK_SCHEMA)
             .select("keys", "sizes", "codes", "start", "known", table.merge(F.col("words")).alias("ids"))
             .mapInArrow(_texts, TEXT_SCHEMA))
 
